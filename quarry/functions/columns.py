@@ -34,7 +34,7 @@ def to_count(c: Column | str) -> Column:
 def parse_day(c: Column | str) -> Column:
     """``YYYY-MM-DD`` text naming a real calendar day to a date; other text is NULL."""
     c = _c(c)
-    return F.when(c.rlike(DAY_TEXT), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DAY_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def percentage(num: Column | str, den: Column | str) -> Column:
@@ -60,8 +60,13 @@ def strip_prefix(c: Column | str, prefix: str, replacement: str) -> Column:
 
 
 def day_in_year(key: Column | str, year: int = 2023, seed: int = 42) -> Column:
-    """A day of ``year`` chosen by hashing ``key`` with ``seed``: uniform, and equal on every run and retry."""
+    """A day of ``year`` chosen by hashing ``seed`` and ``key``: spread evenly, equal on every run and retry.
+
+    The hash is the first 32 bits of MD5 of ``"<seed>:<key>"``, an input-only function
+    that SQL engines other than Spark can reproduce for checking.
+    """
     first = _dt.date(year, 1, 1)
     days = (_dt.date(year + 1, 1, 1) - first).days
-    offset = F.pmod(F.xxhash64(F.lit(seed), _c(key)), F.lit(days)).cast("int")
-    return F.date_add(F.lit(first), offset)
+    text = F.concat_ws(":", F.lit(str(seed)), _c(key))
+    h = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.date_add(F.lit(first), F.pmod(h, F.lit(days)).cast("int"))

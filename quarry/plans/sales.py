@@ -254,29 +254,35 @@ def _cutoff_sql(source: str, column: str, cutoffs: tuple[list[int], list[str], s
     )
 
 
-def _final_sql(source: str, seed: int = DATE_SEED) -> str:
+def _final_sql(source: str, seed: int = DATE_SEED, flag: bool = False) -> str:
     day = (
         f"DATE '{DATE_YEAR}-01-01' + CAST(CAST(('0x' || substr(md5('{seed}:' || transaction_id), 1, 8)) AS BIGINT) % 365"
         " AS INTEGER)"
     )
     return f"""
 SELECT {_replace("transaction_date", f"coalesce(transaction_date, {day}) AS transaction_date")}
+       {", transaction_date IS NULL AS date_imputed" if flag else ""}
 FROM {source} WHERE item_name IS NOT NULL"""
 
 
-CLEAN_SQL = (
-    "WITH"
-    + STEP1_SQL
-    + ","
-    + STEP2_SQL
-    + ","
-    + _step3_sql("s2", "s3")
-    + ","
-    + _proportional_sql("s3", "payment_method", "s4p")
-    + ","
-    + _proportional_sql("s4p", "location", "s4")
-    + _final_sql("s4")
-)
+def clean_sql(flag: bool = False) -> str:
+    """The proportional pipeline as one DuckDB query; ``flag`` adds the ``date_imputed`` column."""
+    return (
+        "WITH"
+        + STEP1_SQL
+        + ","
+        + STEP2_SQL
+        + ","
+        + _step3_sql("s2", "s3")
+        + ","
+        + _proportional_sql("s3", "payment_method", "s4p")
+        + ","
+        + _proportional_sql("s4p", "location", "s4")
+        + _final_sql("s4", flag=flag)
+    )
+
+
+CLEAN_SQL = clean_sql()
 
 CLEAN_FIXED_SQL = (
     "WITH"

@@ -17,8 +17,8 @@ SENTINELS = ("UNKNOWN", "ERROR")
 # Count text: an optional minus and one or more digits, nothing else ("\z" also rejects a trailing newline).
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
-# Day text: exactly four, two and two digits separated by hyphens.
-DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Day text: exactly four, two and two digits separated by hyphens; there is no year 0000.
+DAY_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -32,9 +32,12 @@ def to_count(c: Column | str) -> Column:
 
 
 def parse_day(c: Column | str) -> Column:
-    """``YYYY-MM-DD`` text naming a real calendar day to a date; other text is NULL."""
+    """``YYYY-MM-DD`` text naming a real calendar day to a date; other text is NULL.
+
+    The pattern fixes the shape; the cast then rejects days that do not exist (2023-02-30).
+    """
     c = _c(c)
-    return F.when(c.rlike(DAY_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DAY_TEXT), c.try_cast("date"))
 
 
 def percentage(num: Column | str, den: Column | str) -> Column:

@@ -58,24 +58,31 @@ def range_buckets(df: DataFrame, order: str, rows: int, rows_per_bucket: int, se
     return expr, len(bounds) + 1
 
 
-def global_row_number(df: DataFrame, order: str, name: str = "rn", rows_per_bucket: int = 2_000_000) -> DataFrame:
+def global_row_number(
+    df: DataFrame, order: str, name: str = "rn", rows_per_bucket: int = 2_000_000, rows: int | None = None
+) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` order over the whole table.
 
-    Ties in ``order`` are numbered in an arbitrary order. The input is read by three
-    small jobs (row count, key sample, bucket sizes) and by the numbering itself, so a
-    costly input should be checkpointed or stored first.
+    Ties in ``order`` are numbered in an arbitrary order. ``rows`` (the row count, if
+    the caller knows it) saves one job. Up to ``rows_per_bucket`` rows are numbered in
+    one bucket; a larger input is first read by two small jobs (key sample, bucket
+    sizes), so a costly input should be checkpointed or stored first.
     """
-    rows = df.count()
+    if rows is None:
+        rows = df.count()
     if rows == 0:
         return df.withColumn(name, F.lit(None).cast("bigint"))
     bucket, n = range_buckets(df, order, rows, rows_per_bucket)
     tagged = df.withColumn("_bucket", bucket)
-    sizes = dict(tagged.groupBy("_bucket").count().collect())
-    offsets, acc = [], 0
-    for b in range(n):
-        offsets.append(acc)
-        acc += sizes.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_bucket") + 1)
+    if n == 1:
+        offset = F.lit(0).cast("bigint")
+    else:
+        sizes = dict(tagged.groupBy("_bucket").count().collect())
+        offsets, acc = [], 0
+        for b in range(n):
+            offsets.append(acc)
+            acc += sizes.get(b, 0)
+        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_bucket") + 1)
     w = Window.partitionBy("_bucket").orderBy(F.col(order).asc_nulls_first())
     return tagged.withColumn(name, offset + F.row_number().over(w)).drop("_bucket")
 

@@ -48,6 +48,8 @@ def spread(pages: DataFrame) -> DataFrame:
     A large table already arrives in many splits and is left as it is, so its HTML is
     never shuffled; only a small table, read as a handful of splits, is redistributed.
     """
+    if pages.isStreaming:
+        return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions import day_in_year, nullify_sentinels, parse_day
 from quarry.operators.joins import join_lookup
-from quarry.operators.quotas import fill_by_cutoffs, fill_proportional
+from quarry.operators.numbering import MAX_LITERAL_INTERVALS
+from quarry.operators.quotas import fill_by_cutoffs, fill_proportional, quota_tables
 from quarry.session import ensure_checkpoint_dir, new_output_dir
-from quarry.sources.sinks import save_table
+from quarry.sources.sinks import remove_own, save_table
 from quarry.sources.tables import load
 
 OUTPUT_COLUMNS = [
@@ -68,22 +69,31 @@ def sentinel_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def item_by_price(rows: DataFrame) -> DataFrame:
+def item_price_pairs(rows: DataFrame) -> DataFrame:
+    """Distinct (price, item) pairs with a known item: the whole basis of both lookups.
+
+    A hash aggregate with no buffers reduces any number of rows (a hot item included)
+    map-side to the few pairs a menu has, before anything is shuffled.
+    """
+    return rows.where(F.col("item_name").isNotNull()).select("price_per_unit", "item_name").distinct()
+
+
+def item_by_price(pairs: DataFrame) -> DataFrame:
     """Greatest known item (code-point order) per known price: the lookup for lost items."""
-    known = rows.where(F.col("item_name").isNotNull() & F.col("price_per_unit").isNotNull())
+    known = pairs.where(F.col("price_per_unit").isNotNull())
     return known.groupBy("price_per_unit").agg(F.max("item_name").alias("_item_at_price"))
 
 
-def price_by_item(rows: DataFrame) -> DataFrame:
+def price_by_item(pairs: DataFrame) -> DataFrame:
     """Greatest known price per known item: the lookup for lost prices."""
-    known = rows.where(F.col("item_name").isNotNull())
-    return known.groupBy("item_name").agg(F.max("price_per_unit").alias("_price_of_item"))
+    return pairs.groupBy("item_name").agg(F.max("price_per_unit").alias("_price_of_item"))
 
 
 def fill_item_and_price(rows: DataFrame) -> DataFrame:
     """Step 2: fill item from price and price from item, both keyed on the step-1 values."""
-    joined = join_lookup(rows, item_by_price(rows), "price_per_unit")
-    joined = join_lookup(joined, price_by_item(rows), "item_name")
+    pairs = _checkpoint(item_price_pairs(rows))
+    joined = join_lookup(rows, item_by_price(pairs), "price_per_unit")
+    joined = join_lookup(joined, price_by_item(pairs), "item_name")
     return joined.select(
         "transaction_id",
         F.coalesce("item_name", "_item_at_price").alias("item_name"),
@@ -131,20 +141,62 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a scratch folder of this run and read it back: later jobs start from stored rows."""
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _proportional_fills(step3: DataFrame, scratch: str) -> DataFrame:
+    """Step 4: fill payment method, then location, in proportion to the observed shares.
+
+    Both quota tables come from one scan of the stored step-3 rows (the payment fill
+    leaves locations alone). The payment-filled rows are stored before the location
+    fill, so the payment numbering runs once.
+    """
+    quotas = quota_tables(step3, ["payment_method", "location"]).where(F.col("filled") > 0)
+    rows = quotas.orderBy("column_name", "hi").select("column_name", "value", "hi", "m").collect()
+    out = step3
+    for column in ("payment_method", "location"):
+        mine = [r for r in rows if r["column_name"] == column]
+        if not mine:
+            continue
+        uppers, values = [r["hi"] for r in mine], [r["value"] for r in mine]
+        if len(mine) > MAX_LITERAL_INTERVALS:
+            out = fill_proportional(out, column, "transaction_id")
+        else:
+            out = fill_by_cutoffs(out, column, "transaction_id", uppers, values, None, missing=mine[0]["m"])
+        if column == "payment_method":
+            out = _store(out, f"{scratch}/payment_filled")
+    return out
+
+
+def _filled_proportionally(raw: DataFrame, scratch: str) -> DataFrame:
+    step2 = fill_item_and_price(sentinel_rows(raw))
+    step3 = _store(fill_quantity_and_total(step2), f"{scratch}/step3")
+    return _proportional_fills(step3, scratch)
+
+
 def _finish(filled: DataFrame, out_dir: str, seed: int) -> DataFrame:
     stage = save_table(filled.select(*OUTPUT_COLUMNS), f"{out_dir}/cleaned_dirty_cafe_sales")
     final = fill_dates(stage, seed=seed)
-    stored = save_table(final.select(*OUTPUT_COLUMNS, "date_imputed"), f"{out_dir}/cleaned_cafe_sales")
-    return stored
+    return save_table(final.select(*OUTPUT_COLUMNS, "date_imputed"), f"{out_dir}/cleaned_cafe_sales")
+
+
+def cleaned_rows(raw: DataFrame, scratch: str, seed: int = DATE_SEED) -> DataFrame:
+    """The proportional pipeline's final rows, ``date_imputed`` included, without writing its output tables.
+
+    For reports that only read the cleaned rows; intermediate rows go to ``scratch``.
+    """
+    return fill_dates(_filled_proportionally(raw, scratch), seed=seed).select(*OUTPUT_COLUMNS, "date_imputed")
 
 
 def clean_sales_stored(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> DataFrame:
     """The proportional pipeline; returns the stored final table, ``date_imputed`` included."""
-    step2 = fill_item_and_price(sentinel_rows(raw))
-    step3 = _checkpoint(fill_quantity_and_total(step2))
-    filled = fill_proportional(step3, "payment_method", "transaction_id")
-    filled = fill_proportional(filled, "location", "transaction_id")
-    return _finish(filled, out_dir, seed)
+    scratch = f"{out_dir}/_work"
+    stored = _finish(_filled_proportionally(raw, scratch), out_dir, seed)
+    remove_own(raw.sparkSession, scratch)
+    return stored
 
 
 def clean_sales(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> DataFrame:
@@ -158,11 +210,14 @@ def clean_sales(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> DataFram
 
 def clean_sales_fixed(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> DataFrame:
     """Clean the export exactly as first written: literal cut-offs, location numbered before the drop."""
-    step2 = _checkpoint(fill_item_and_price(sentinel_rows(raw)))
+    scratch = f"{out_dir}/_work"
+    step2 = _store(fill_item_and_price(sentinel_rows(raw)), f"{scratch}/step2")
     located = fill_by_cutoffs(step2, "location", "transaction_id", *FIXED_LOCATION_CUTOFFS)
-    step3 = _checkpoint(fill_quantity_and_total(located))
+    step3 = _store(fill_quantity_and_total(located), f"{scratch}/step3")
     filled = fill_by_cutoffs(step3, "payment_method", "transaction_id", *FIXED_PAYMENT_CUTOFFS)
-    return _finish(filled, out_dir, seed).select(*OUTPUT_COLUMNS)
+    stored = _finish(filled, out_dir, seed).select(*OUTPUT_COLUMNS)
+    remove_own(raw.sparkSession, scratch)
+    return stored
 
 
 def sales_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

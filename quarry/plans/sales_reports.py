@@ -16,8 +16,8 @@ from quarry.operators.quotas import quota_tables, unpivot
 from quarry.operators.ranking import top_k_ranked
 from quarry.plans.sales import (
     STEP1_SQL,
-    clean_sales_stored,
     clean_sql,
+    cleaned_rows,
     drop_unrecoverable,
     load_sales,
     sentinel_rows,
@@ -383,7 +383,7 @@ def sales_heavy_items_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_sales_stored(load_sales(spark, tables_dir), new_output_dir(spark, "sales_clean"))
+    return cleaned_rows(load_sales(spark, tables_dir), new_output_dir(spark, "sales_clean_work"))
 
 
 def item_revenue(cleaned: DataFrame) -> DataFrame:

@@ -20,6 +20,13 @@ def save_table(df: DataFrame, path: str, mode: str = "error", partition_by: list
     return df.sparkSession.read.parquet(path)
 
 
+def remove_own(spark, path: str) -> None:
+    """Delete ``path``, a scratch folder this run created itself (never call it on input or output paths)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Insert ``df`` by position into ``schema``: rename, cast, and check declared text lengths.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import time
 import uuid
@@ -38,6 +39,13 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/quarry/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value into tasks, so executors need not have the package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quarry") -> SparkSession:
     """A local session with the settings the jobs are tuned for (AQE on, UTC, no UI)."""
     return (

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.functions import to_count
 from quarry.plans.panel import KEY
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, ship_by_value
 from quarry.sources.tables import CASE_REPORTS, VACCINATION_REPORTS, table_path
 from quarry.streaming.common import batch_appender, read_latest_batches, read_stream, run
 
@@ -82,6 +82,7 @@ def daily_global_stream(spark: SparkSession, source: str, out_dir: str, files_pe
     A stateful operator keyed by date keeps each country's latest report of that day
     (bounded by the number of countries) and re-emits the day's totals when it changes.
     """
+    ship_by_value(__name__)
     stream = read_stream(spark, source, CASE_REPORTS, files_per_batch)
     rows = stream.where(F.col("continent").isNotNull()).select(
         "date",

@@ -119,3 +119,24 @@ def vaccination_totals_stream(spark: SparkSession, source: str, out_dir: str, fi
 def panel_vaccination_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "panel_vaccination_totals_stream")
     return vaccination_totals_stream(spark, table_path(tables_dir, "vaccination_reports"), out)
+
+
+# Final results of the streams, as DuckDB queries over the whole table.
+DAILY_GLOBAL_SQL = """
+WITH latest AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) AS rn FROM case_reports) WHERE rn = 1)
+SELECT date, SUM(new_cases) AS new_cases,
+       CAST(SUM(CASE WHEN regexp_full_match(new_deaths, '-?[0-9]+') THEN TRY_CAST(new_deaths AS BIGINT) END) AS BIGINT)
+         AS new_deaths,
+       COUNT(*) AS locations
+FROM latest WHERE continent IS NOT NULL GROUP BY date
+"""
+
+VACCINATION_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT ON (location, date) location, date, new_vaccinations FROM vaccination_reports)
+SELECT location,
+       CAST(SUM(CASE WHEN regexp_full_match(new_vaccinations, '-?[0-9]+') THEN TRY_CAST(new_vaccinations AS BIGINT) END)
+         AS BIGINT) AS doses,
+       COUNT(*) AS days_reported, MAX(date) AS last_date
+FROM d GROUP BY location
+"""

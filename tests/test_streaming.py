@@ -122,3 +122,28 @@ def test_listing_records_stream(spark, sf001):
     )
     expected = listing.extract_cards(listing.load_pages(spark, sf001))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_incremental_cleaning(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.plans.sales import load_sales
+
+    got = _run_in_two_phases(
+        lambda s, o: sales_stream.clean_incremental_stream(spark, s, o, files_per_batch=2),
+        os.path.join(sf001, "cafe_transactions.parquet"),
+    )
+    raw = load_sales(spark, sf001)
+    assert got.count() == got.select("transaction_id").distinct().count()
+    assert got.where(F.col("item_name").isin("UNKNOWN", "ERROR") | F.col("item_name").isNull()).count() == 0
+    assert got.where(F.col("payment_method").isNull() | F.col("location").isNull()).count() == 0
+    # Known values pass unchanged.
+    known = raw.where(F.col("payment_method").isin("Cash", "Credit Card", "Digital Wallet")).select(
+        "transaction_id", F.col("payment_method").alias("raw_pay")
+    )
+    assert got.join(known, "transaction_id").where(F.col("payment_method") != F.col("raw_pay")).count() == 0
+    # Every id that the one-pass cleaning keeps is kept here too.
+    from quarry.plans.sales import cleaned_rows
+
+    batch_ids = cleaned_rows(raw, tempfile.mkdtemp(prefix="quarry-work-") + "/w").select("transaction_id").distinct()
+    assert batch_ids.join(got, "transaction_id", "left_anti").count() == 0

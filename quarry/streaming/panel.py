@@ -124,7 +124,8 @@ def panel_vaccination_totals_stream(spark: SparkSession, tables_dir: str) -> Dat
 # Final results of the streams, as DuckDB queries over the whole table.
 DAILY_GLOBAL_SQL = """
 WITH latest AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) AS rn FROM case_reports) WHERE rn = 1)
+  SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) AS rn FROM case_reports
+  WHERE continent IS NOT NULL) WHERE rn = 1)
 SELECT date, SUM(new_cases) AS new_cases,
        CAST(SUM(CASE WHEN regexp_full_match(new_deaths, '-?[0-9]+') THEN TRY_CAST(new_deaths AS BIGINT) END) AS BIGINT)
          AS new_deaths,

@@ -63,13 +63,7 @@ def test_daily_global_stream(spark, sf001):
         lambda src, out: panel_stream.daily_global_stream(spark, src, out, files_per_batch=2),
         os.path.join(sf001, "case_reports.parquet"),
     )
-    _, expected = duck_rows(
-        sf001,
-        LATEST
-        + """SELECT date, SUM(new_cases), CAST(SUM(CASE WHEN regexp_full_match(new_deaths, '-?[0-9]+')
-             THEN TRY_CAST(new_deaths AS BIGINT) END) AS BIGINT), COUNT(*)
-             FROM latest WHERE continent IS NOT NULL GROUP BY date""",
-    )
+    _, expected = duck_rows(sf001, panel_stream.DAILY_GLOBAL_SQL)
     assert_same_rows([tuple(r) for r in got.collect()], expected)
 
 

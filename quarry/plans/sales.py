@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions import day_in_year, nullify_sentinels, parse_day
 from quarry.operators.joins import join_lookup
 from quarry.operators.numbering import MAX_LITERAL_INTERVALS
-from quarry.operators.quotas import fill_by_cutoffs, fill_proportional, quota_tables
+from quarry.operators.quotas import cutoff_fill, fill_by_cutoffs, fill_gaps_in_sequence, interval_fill, quota_tables
 from quarry.session import ensure_checkpoint_dir, new_output_dir
 from quarry.sources.sinks import remove_own, save_table
 from quarry.sources.tables import load
@@ -147,34 +147,34 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _proportional_fills(step3: DataFrame, scratch: str) -> DataFrame:
+def _proportional_fills(step3: DataFrame) -> DataFrame:
     """Step 4: fill payment method, then location, in proportion to the observed shares.
 
     Both quota tables come from one scan of the stored step-3 rows (the payment fill
-    leaves locations alone). The payment-filled rows are stored before the location
-    fill, so the payment numbering runs once.
+    leaves locations alone, so the location shares are the same before and after it).
+    Both fills then run in one pass: only rows missing a value are numbered, and the
+    payment-filled rows are never written out before the location fill.
     """
-    quotas = quota_tables(step3, ["payment_method", "location"]).where(F.col("filled") > 0)
-    rows = quotas.orderBy("column_name", "hi").select("column_name", "value", "hi", "m").collect()
-    out = step3
+    quotas = _checkpoint(quota_tables(step3, ["payment_method", "location"]).where(F.col("filled") > 0))
+    fills = []
     for column in ("payment_method", "location"):
-        mine = [r for r in rows if r["column_name"] == column]
+        table = quotas.where(F.col("column_name") == column)
+        mine = table.orderBy("hi").select("value", "hi", "m").limit(MAX_LITERAL_INTERVALS + 1).collect()
         if not mine:
             continue
-        uppers, values = [r["hi"] for r in mine], [r["value"] for r in mine]
+        m = mine[0]["m"]
         if len(mine) > MAX_LITERAL_INTERVALS:
-            out = fill_proportional(out, column, "transaction_id")
+            fills.append((column, interval_fill(column, "transaction_id", table, m)))
         else:
-            out = fill_by_cutoffs(out, column, "transaction_id", uppers, values, None, missing=mine[0]["m"])
-        if column == "payment_method":
-            out = _store(out, f"{scratch}/payment_filled")
-    return out
+            uppers, values = [r["hi"] for r in mine], [r["value"] for r in mine]
+            fills.append((column, cutoff_fill(column, "transaction_id", uppers, values, None, m)))
+    return fill_gaps_in_sequence(step3, fills)
 
 
 def _filled_proportionally(raw: DataFrame, scratch: str) -> DataFrame:
     step2 = fill_item_and_price(sentinel_rows(raw))
     step3 = _store(fill_quantity_and_total(step2), f"{scratch}/step3")
-    return _proportional_fills(step3, scratch)
+    return _proportional_fills(step3)
 
 
 def _finish(filled: DataFrame, out_dir: str, seed: int) -> DataFrame:

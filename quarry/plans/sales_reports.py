@@ -289,8 +289,13 @@ WHERE quantity IS NOT NULL AND price_per_unit IS NOT NULL AND total_spent IS NOT
 
 
 def dedup(raw: DataFrame) -> DataFrame:
-    """One row per transaction id; re-delivered copies are identical, so any one serves."""
-    return raw.dropDuplicates(["transaction_id"])
+    """One row per transaction id; re-delivered copies are identical, so any one serves.
+
+    Because copies agree in every column, a distinct over all columns keeps exactly one
+    row per id. It plans as a hash aggregate with no buffers, reduced map-side before
+    the shuffle (a key subset would need a sort-based ``first`` per column instead).
+    """
+    return raw.distinct()
 
 
 def sales_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,11 @@ def _ddl(names: list[str], aligned: bool = False, extra: list[tuple[str, str]] =
     return ", ".join(cols)
 
 
+def records_ddl() -> str:
+    """Schema (DDL) of the card records written by :func:`extract_cards` with the standard fields."""
+    return _ddl([f[0] for f in LISTING_FIELDS])
+
+
 def tidy(records: DataFrame) -> DataFrame:
     """Field clean-up, JVM-side: root-relative links, rating word only, trimmed availability."""
     return records.withColumns(

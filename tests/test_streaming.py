@@ -141,3 +141,18 @@ def test_incremental_cleaning(spark, sf001):
 
     batch_ids = cleaned_rows(raw, tempfile.mkdtemp(prefix="quarry-work-") + "/w").select("transaction_id").distinct()
     assert batch_ids.join(got, "transaction_id", "left_anti").count() == 0
+
+
+def test_replayed_batch_counts_once(spark):
+    from quarry.streaming.common import attempt_appender, read_attempted_batches
+
+    path = os.path.join(tempfile.mkdtemp(prefix="quarry-attempts-"), "rows")
+    write = attempt_appender(path, lambda df: df)
+    # Batch 0 once; batch 1 first written partly (a failed attempt), then again in full.
+    write(spark.createDataFrame([(1, "a"), (1, "a")], "k int, v string"), 0)
+    write(spark.createDataFrame([(2, "b")], "k int, v string"), 1)
+    write(spark.createDataFrame([(2, "b"), (3, "c")], "k int, v string"), 1)
+    got = read_attempted_batches(spark, path, "k int, v string")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (1, "a"), (2, "b"), (3, "c")]
+    empty = read_attempted_batches(spark, path + "-none", "k int, v string")
+    assert empty.count() == 0 and empty.columns == ["k", "v"]

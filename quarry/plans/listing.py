@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import strip_prefix, trim_ws
 from quarry.operators import html as H
+from quarry.operators.partitioning import spread
 from quarry.session import ensure_checkpoint_dir, new_output_dir
 from quarry.sources.sinks import save_table
 from quarry.sources.tables import load
@@ -42,20 +43,6 @@ def load_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "listing_pages")
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Give parsing at least one task per core: a scan with fewer splits is spread round-robin.
-
-    A large table already arrives in many splits and is left as it is, so its HTML is
-    never shuffled; only a small table, read as a handful of splits, is redistributed.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def _ddl(names: list[str], aligned: bool = False, extra: list[tuple[str, str]] = ()) -> str:
     cols = ["page_id bigint", *[f"{n} {t}" for n, t in extra], "pos int", *[f"{n} string" for n in names]]
     if aligned:

@@ -152,10 +152,19 @@ def _proportional_fills(step3: DataFrame) -> DataFrame:
 
     Both quota tables come from one scan of the stored step-3 rows (the payment fill
     leaves locations alone, so the location shares are the same before and after it).
-    Both fills then run in one pass: only rows missing a value are numbered, and the
-    payment-filled rows are never written out before the location fill.
     """
-    quotas = _checkpoint(quota_tables(step3, ["payment_method", "location"]).where(F.col("filled") > 0))
+    return fill_from_quotas(step3, quota_tables(step3, ["payment_method", "location"]))
+
+
+def fill_from_quotas(step3: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Fill payment method, then location, by the quota rows of each (see ``operators.quotas``).
+
+    Both fills run in one pass: only rows missing a value are numbered, and the
+    payment-filled rows are never written out before the location fill. Up to
+    ``MAX_LITERAL_INTERVALS`` quotas of a column are inlined as literals; more are
+    range-joined by blocks.
+    """
+    quotas = _checkpoint(quotas.where(F.col("filled") > 0))
     fills = []
     for column in ("payment_method", "location"):
         table = quotas.where(F.col("column_name") == column)

@@ -156,3 +156,16 @@ def test_replayed_batch_counts_once(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (1, "a"), (2, "b"), (3, "c")]
     empty = read_attempted_batches(spark, path + "-none", "k int, v string")
     assert empty.count() == 0 and empty.columns == ["k", "v"]
+
+
+def test_incremental_cleaning_in_one_batch_matches_one_pass(spark, sf001):
+    from quarry.plans.sales import OUTPUT_COLUMNS, cleaned_rows, load_sales
+
+    # Repeated ids in this table are whole-row copies, so the stream's one row per id
+    # equals the distinct rows that the one-pass job cleans.
+    out = os.path.join(tempfile.mkdtemp(prefix="quarry-stream-"), "out")
+    got = sales_stream.clean_incremental_stream(spark, os.path.join(sf001, "cafe_transactions.parquet"), out)
+    expected = cleaned_rows(load_sales(spark, sf001).distinct(), tempfile.mkdtemp(prefix="quarry-work-") + "/w")
+    assert_same_rows(
+        [tuple(r) for r in got.collect()], [tuple(r) for r in expected.select(*OUTPUT_COLUMNS).collect()]
+    )

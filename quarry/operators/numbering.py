@@ -35,27 +35,32 @@ def _search_tree(key: Column, bounds: list, leaves: list[Column]) -> Column:
     return build(0, len(bounds))
 
 
-def range_buckets(df: DataFrame, order: str, rows: int, rows_per_bucket: int, seed: int = 17) -> tuple[Column, int]:
-    """A bucket expression over ``order`` splitting ``rows`` rows into ordered key ranges.
-
-    The boundaries come from a sample of at most ``SAMPLE_PER_BUCKET`` keys per bucket,
-    so the driver holds a bounded number of keys whatever the table size. NULL keys
-    go to bucket 0, as they sort first.
+def _plan_buckets(df: DataFrame, order: str, rows: int, rows_per_bucket: int, seed: int) -> tuple[list, dict, int]:
+    """Key-range boundaries and hot keys, from a sample of at most ``2 * SAMPLE_PER_BUCKET`` keys per bucket.
+
+    Boundaries are quantiles of the sampled keys counted with their repeats, so buckets
+    hold similar numbers of rows. A key (NULL included) seen more often than a bucket's
+    share of the sample is hot: it becomes a boundary and maps to the number of
+    sub-buckets its rows need. The driver holds a bounded number of keys whatever the
+    table size.
     """
     buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
-    key = F.col(order)
     if buckets == 1:
-        return F.lit(0), 1
+        return [], {}, 1
     want = buckets * SAMPLE_PER_BUCKET
     fraction = min(1.0, 2.0 * want / rows)
-    picked = df.where(key.isNotNull()).select(key).sample(False, fraction, seed).limit(2 * want).collect()
-    keys = sorted({r[0] for r in picked})
-    if not keys:
-        return F.lit(0), 1
-    bounds = sorted({keys[(i * len(keys)) // buckets] for i in range(1, buckets)})
-    leaves = [F.lit(i) for i in range(len(bounds) + 1)]
-    expr = F.when(key.isNull(), F.lit(0)).otherwise(_search_tree(key, bounds, leaves))
-    return expr, len(bounds) + 1
+    picked = [r[0] for r in df.select(order).sample(False, fraction, seed).limit(2 * want).collect()]
+    if not picked:
+        return [], {}, 1
+    seen: dict = {}
+    for k in picked:
+        seen[k] = seen.get(k, 0) + 1
+    share = len(picked) / buckets
+    hot = {k: math.ceil(c / share) for k, c in seen.items() if c > share}
+    ranked = sorted(k for k in picked if k is not None)
+    bounds = {ranked[(i * len(ranked)) // buckets] for i in range(1, buckets)} if ranked else set()
+    bounds |= {k for k in hot if k is not None}
+    return sorted(bounds), hot, len(bounds) + 1
 
 
 def global_row_number(
@@ -67,24 +72,74 @@ def global_row_number(
     the caller knows it) saves one job. Up to ``rows_per_bucket`` rows are numbered in
     one bucket; a larger input is first read by two small jobs (key sample, bucket
     sizes), so a costly input should be checkpointed or stored first.
+
+    A hot key is split over sub-buckets by a hash of the whole row. Its whole-row
+    copies are first counted map-side, then cut into chunks of at most
+    ``rows_per_bucket`` rows, so no task numbers more than about a bucket of a hot
+    key, even when one key or one group of copies holds most of the table.
     """
     if rows is None:
         rows = df.count()
     if rows == 0:
         return df.withColumn(name, F.lit(None).cast("bigint"))
-    bucket, n = range_buckets(df, order, rows, rows_per_bucket)
-    tagged = df.withColumn("_bucket", bucket)
-    if n == 1:
+    bounds, hot, n = _plan_buckets(df, order, rows, rows_per_bucket, seed=17)
+    key = F.col(order)
+    cols = df.columns
+    # Segments in key order: bucket i is [lower_i, bounds[i]); a hot lower bound
+    # (NULL for bucket 0) gets its own segments ahead of the rest of the bucket.
+    lowers = [None, *bounds]
+    subs = [hot.get(lo, 0) for lo in lowers]
+    base, acc = [], 0
+    for s in subs:
+        base.append(acc)
+        acc += s + 1
+    segments = acc
+
+    def bucket_of(leaves: list[Column]) -> Column:
+        if n == 1:
+            return leaves[0]
+        return F.when(key.isNull(), leaves[0]).otherwise(_search_tree(key, bounds, leaves))
+
+    rest = bucket_of([F.lit(base[i] + subs[i]) for i in range(n)])
+    if not hot:
+        numbered, weighted = df.withColumn("_seg", rest), False
+    else:
+        is_hot = key.isNull() if None in hot else F.lit(False)
+        plain_hot = [k for k in hot if k is not None]
+        if plain_hot:
+            is_hot = is_hot | key.isin(*plain_hot)
+        cold = df.where(~is_hot).withColumns({"_seg": rest, "_w": F.lit(1).cast("bigint")})
+        copies = df.where(is_hot).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        chunk = F.lit(rows_per_bucket).cast("bigint")
+        chunks = copies.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk))))
+        # A hot row always falls in the bucket its key opens, whose sub-buckets it shares by hash.
+        spread = F.xxhash64(*cols, F.col("_chunk"))
+        sub_leaves = [(F.lit(base[i]) + F.pmod(spread, F.lit(max(subs[i], 1)))).cast("int") for i in range(n)]
+        hot_rows = chunks.withColumns(
+            {
+                "_seg": bucket_of(sub_leaves),
+                "_w": F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk),
+            }
+        ).drop("_copies", "_chunk")
+        numbered, weighted = cold.unionByName(hot_rows), True
+    if segments == 1:
         offset = F.lit(0).cast("bigint")
     else:
-        sizes = dict(tagged.groupBy("_bucket").count().collect())
+        size = F.sum("_w") if weighted else F.count(F.lit(1))
+        sizes = dict(numbered.groupBy("_seg").agg(size).collect())
         offsets, acc = [], 0
-        for b in range(n):
+        for b in range(segments):
             offsets.append(acc)
             acc += sizes.get(b, 0)
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_bucket") + 1)
-    w = Window.partitionBy("_bucket").orderBy(F.col(order).asc_nulls_first())
-    return tagged.withColumn(name, offset + F.row_number().over(w)).drop("_bucket")
+        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_seg") + 1)
+    w = Window.partitionBy("_seg").orderBy(key.asc_nulls_first())
+    if not weighted:
+        return numbered.withColumn(name, offset + F.row_number().over(w)).drop("_seg")
+    upto = F.sum("_w").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = offset + upto - F.col("_w") + 1
+    spans = numbered.withColumn("_first", first)
+    out = spans.withColumn(name, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_w") - 1)))
+    return out.select(*cols, name)
 
 
 def interval_value(rn: Column, uppers: list[int], values: list, default=None) -> Column:

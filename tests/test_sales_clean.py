@@ -48,3 +48,16 @@ def test_clean_keeps_known_values(spark, sf0001):
     assert cleaned.where(F.col("payment_method").isNull() | F.col("location").isNull()).count() == 0
     assert cleaned.where(F.col("transaction_date") < F.lit("2023-01-01").cast("date")).count() == 0
     assert cleaned.where(F.col("transaction_date") > F.lit("2023-12-31").cast("date")).count() == 0
+
+
+def test_global_row_number_with_hot_keys_and_copies(spark):
+    # One key holds 40% of the rows (half of them whole-row copies), NULL keys another 20%.
+    rows = [(f"K{i:05d}", i % 3) for i in range(400)]
+    rows += [("K00100", i % 5) for i in range(200)] + [("K00100", 9)] * 200
+    rows += [(None, i % 4) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(5)
+    out = global_row_number(df, "k", "rn", rows_per_bucket=60).collect()
+    assert sorted(r["rn"] for r in out) == list(range(1, len(rows) + 1))
+    assert sorted((r["k"] or "", r["v"]) for r in out) == sorted((k or "", v) for k, v in rows)
+    by_rn = [r["k"] for r in sorted(out, key=lambda r: r["rn"])]
+    assert by_rn == [None] * 200 + sorted(k for k, _ in rows if k is not None)

@@ -9,24 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.functions import to_count
 from quarry.plans.panel import KEY
-from quarry.session import new_output_dir, ship_by_value
+from quarry.session import new_output_dir
 from quarry.sources.tables import CASE_REPORTS, VACCINATION_REPORTS, table_path
 from quarry.streaming.common import batch_appender, read_latest_batches, read_stream, run
 
 CURRENT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CASE_REPORTS.fields)
-DAILY_DDL = "date date, new_cases double, new_deaths bigint, locations bigint"
-DAILY_STATE_DDL = "locations array<string>, published array<bigint>, cases array<double>, deaths array<bigint>"
+DAILY_ROWS_DDL = "date date, location string, reported_at timestamp_ntz, new_cases double, new_deaths bigint"
 TOTALS_DDL = "location string, doses bigint, days_reported bigint, last_date date"
 
 
-def current_panel_stream(stream: DataFrame) -> DataFrame:
-    """Per (location, date), the report with the greatest ``reported_at`` seen so far (update mode)."""
+def current_panel_stream(stream: DataFrame, key: list[str] = KEY) -> DataFrame:
+    """Per ``key`` (location, date), the report with the greatest ``reported_at`` seen so far (update mode)."""
     row = F.struct(*[F.col(c) for c in stream.columns])
-    return stream.groupBy(*KEY).agg(F.max_by(row, "reported_at").alias("_r")).select("_r.*")
+    return stream.groupBy(*key).agg(F.max_by(row, "reported_at").alias("_r")).select("_r.*")
 
 
 def revisions_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,59 +42,27 @@ def panel_revisions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions_stream(spark, table_path(tables_dir, "case_reports"), out)
 
 
-def _update_day(key, frames, state):
-    """Per date: keep each location's latest report and emit the day's totals over them."""
-    import math
-
-    import pandas as pd
-
-    current: dict = {}
-    if state.exists:
-        locs, published, cases, deaths = state.get
-        current = {loc: (p, c, d) for loc, p, c, d in zip(locs, published, cases, deaths)}
-    for pdf in frames:
-        for loc, p, c, d in zip(pdf["location"], pdf["published"], pdf["new_cases"], pdf["new_deaths"]):
-            old = current.get(loc)
-            if old is None or p > old[0]:
-                c = None if c is None or (isinstance(c, float) and math.isnan(c)) else float(c)
-                d = None if d is None or (isinstance(d, float) and math.isnan(d)) else int(d)
-                current[loc] = (int(p), c, d)
-    locs = list(current)
-    values = [current[x] for x in locs]
-    state.update((locs, [v[0] for v in values], [v[1] for v in values], [v[2] for v in values]))
-    cases = [v[1] for v in values if v[1] is not None]
-    deaths = [v[2] for v in values if v[2] is not None]
-    yield pd.DataFrame(
-        {
-            "date": [key[0]],
-            "new_cases": [float(sum(cases)) if cases else None],
-            "new_deaths": pd.array([sum(deaths) if deaths else None], dtype="Int64"),
-            "locations": [len(locs)],
-        }
-    )
-
-
 def daily_global_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Global daily new cases and deaths over countries, revisions replacing earlier figures.
 
-    A stateful operator keyed by date keeps each country's latest report of that day
-    (bounded by the number of countries) and re-emits the day's totals when it changes.
+    The stream keeps, per (date, location) of a country row, the latest report: an
+    aggregate whose partial step reduces a heavily revised day map-side, with one
+    state entry per panel key. Changed keys go to the per-batch keyed sink, and the
+    day totals are summed over the current rows when the result is read.
     """
-    ship_by_value(__name__)
     stream = read_stream(spark, source, CASE_REPORTS, files_per_batch)
     rows = stream.where(F.col("continent").isNotNull()).select(
-        "date",
-        "location",
-        F.unix_micros(F.col("reported_at").cast("timestamp")).alias("published"),
-        "new_cases",
-        to_count("new_deaths").alias("new_deaths"),
+        "date", "location", "reported_at", "new_cases", to_count("new_deaths").alias("new_deaths")
     )
-    days = rows.groupBy("date").applyInPandasWithState(
-        _update_day, DAILY_DDL, DAILY_STATE_DDL, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = days.writeStream.outputMode("update").foreachBatch(batch_appender(f"{out_dir}/daily_global"))
+    current = current_panel_stream(rows, ["date", "location"])
+    writer = current.writeStream.outputMode("update").foreachBatch(batch_appender(f"{out_dir}/daily_global_rows"))
     run(writer, f"{out_dir}/_checkpoints/daily_global")
-    return read_latest_batches(spark, f"{out_dir}/daily_global", ["date"], DAILY_DDL)
+    latest = read_latest_batches(spark, f"{out_dir}/daily_global_rows", ["date", "location"], DAILY_ROWS_DDL)
+    return latest.groupBy("date").agg(
+        F.sum("new_cases").alias("new_cases"),
+        F.sum("new_deaths").alias("new_deaths"),
+        F.count(F.lit(1)).alias("locations"),
+    )
 
 
 def panel_daily_global_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

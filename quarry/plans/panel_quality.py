@@ -392,6 +392,57 @@ FROM case_reports WHERE continent IS NOT NULL GROUP BY continent, date
 """
 
 
+def weekly_rates(cases: DataFrame) -> DataFrame:
+    """Weekly new cases and deaths per 100,000 people per country, with the week-on-week change.
+
+    Weeks start on Monday. Each week sums the current revision of its country days;
+    the population is the week's largest reported one, and a missing or zero
+    population leaves the rates NULL. The change is this week's case rate minus the
+    previous calendar week's, NULL when that week has no report. The window runs per
+    location over one row per week, after the partial aggregates have reduced the rows.
+    """
+    current = countries(latest_reports(cases)).where(F.col("date").isNotNull())
+    weeks = current.groupBy("location", F.date_trunc("week", "date").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days_reported"),
+        F.sum("new_cases").alias("new_cases"),
+        F.sum(to_count("new_deaths")).alias("new_deaths"),
+        F.max("population").alias("population"),
+    )
+    per_100k = F.lit(100_000.0)
+    rates = weeks.withColumns(
+        {
+            "cases_per_100k": F.try_divide(F.col("new_cases"), F.col("population")) * per_100k,
+            "deaths_per_100k": F.try_divide(F.col("new_deaths").cast("double"), F.col("population")) * per_100k,
+        }
+    )
+    by_week = Window.partitionBy("location").orderBy("week_start")
+    follows = F.col("location").isNotNull() & (F.lag("week_start").over(by_week) == F.date_sub("week_start", 7))
+    change = F.when(follows, F.col("cases_per_100k") - F.lag("cases_per_100k").over(by_week))
+    return rates.withColumn("cases_per_100k_change", change).orderBy("location", "week_start")
+
+
+def panel_weekly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_rates(load_cases(spark, tables_dir))
+
+
+WEEKLY_RATES_SQL = (
+    _LATEST_SQL
+    + """,
+c AS (SELECT location, CAST(date_trunc('week', date) AS DATE) AS week_start, population, new_cases,
+             CASE WHEN regexp_full_match(new_deaths, '-?[0-9]+') THEN TRY_CAST(new_deaths AS BIGINT) END AS new_deaths
+      FROM latest WHERE continent IS NOT NULL AND date IS NOT NULL),
+w AS (SELECT location, week_start, COUNT(*) AS days_reported, SUM(new_cases) AS new_cases,
+             CAST(SUM(new_deaths) AS BIGINT) AS new_deaths, MAX(population) AS population
+      FROM c GROUP BY location, week_start),
+r AS (SELECT *, new_cases / NULLIF(population, 0) * 100000 AS cases_per_100k,
+             new_deaths / NULLIF(population, 0) * 100000 AS deaths_per_100k FROM w)
+SELECT r.*, r.cases_per_100k - p.cases_per_100k AS cases_per_100k_change
+FROM r LEFT JOIN r AS p ON p.location = r.location AND p.week_start = r.week_start - 7
+ORDER BY r.location NULLS FIRST, r.week_start
+"""
+)
+
+
 def region_reconciliation(cases: DataFrame) -> DataFrame:
     """Each continent region's daily new cases beside the sum over its countries' current rows."""
     kept = latest_reports(cases)

@@ -22,6 +22,7 @@ CASES = [
     (pq.panel_report_lag_profile, pq.REPORT_LAG_PROFILE_SQL),
     (pq.panel_fill_missing_days, pq.FILL_MISSING_DAYS_SQL),
     (pq.panel_continent_daily_totals, pq.CONTINENT_DAILY_TOTALS_SQL),
+    (pq.panel_weekly_rates, pq.WEEKLY_RATES_SQL),
     (pq.panel_region_reconciliation, pq.REGION_RECONCILIATION_SQL),
     (pq.panel_peak_day, pq.PEAK_DAY_SQL),
     (pq.panel_latest_vaccination_status, pq.LATEST_VACCINATION_STATUS_SQL),

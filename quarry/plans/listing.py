@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import strip_prefix, trim_ws
 from quarry.operators import html as H
 from quarry.operators.partitioning import spread
+from quarry.operators.windows import with_previous
 from quarry.session import ensure_checkpoint_dir, new_output_dir
 from quarry.sources.sinks import save_table
 from quarry.sources.tables import load
@@ -266,30 +267,45 @@ def listing_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_summary(latest_products(load_pages(spark, tables_dir)))
 
 
-def price_changes(pages: DataFrame) -> DataFrame:
-    """Consecutive fetches of a product whose price text differs (NULL equal to NULL).
+def field_changes(pages: DataFrame, field: str, old: str, new: str) -> DataFrame:
+    """Consecutive fetches of a product whose ``field`` text differs (NULL equal to NULL).
 
-    The window is per product url: its rows are that product's cards, one per fetch.
+    Fetches of a product are ordered by fetch time, then page and position; a product
+    fetched very often is split into order ranges (see ``with_previous``), so no task
+    holds all its cards.
     """
-    cards = ok_cards(pages).select("url", "page_id", "pos", "fetched_at", "price")
-    w = Window.partitionBy("url").orderBy("fetched_at", "page_id", "pos")
-    prev = cards.withColumns(
-        {"_prev_page": F.lag("page_id").over(w), "_prev_price": F.lag("price").over(w), "_n": F.row_number().over(w)}
-    )
-    return prev.where((F.col("_n") > 1) & ~F.col("_prev_price").eqNullSafe(F.col("price"))).select(
+    ensure_checkpoint_dir(pages.sparkSession)
+    # The lookup reads its input more than once (key counts, then the window): parse the pages once.
+    cards = ok_cards(pages).select("url", "page_id", "pos", "fetched_at", field).checkpoint()
+    prev = with_previous(cards, "url", ["fetched_at", "page_id", "pos"], ["page_id", field])
+    return prev.where(F.col("has_prev") & ~F.col(f"prev_{field}").eqNullSafe(F.col(field))).select(
         "url",
-        F.col("_prev_page").alias("earlier_page_id"),
+        F.col("prev_page_id").alias("earlier_page_id"),
         F.col("page_id").alias("later_page_id"),
-        F.col("_prev_price").alias("old_price"),
-        F.col("price").alias("new_price"),
+        F.col(f"prev_{field}").alias(old),
+        F.col(field).alias(new),
         F.col("fetched_at").alias("changed_at"),
     )
 
 
+def price_changes(pages: DataFrame) -> DataFrame:
+    """Consecutive fetches of a product whose price text differs (NULL equal to NULL)."""
+    return field_changes(pages, "price", "old_price", "new_price")
+
+
+def stock_changes(pages: DataFrame) -> DataFrame:
+    """Consecutive fetches of a product whose availability text differs (NULL equal to NULL)."""
+    return field_changes(pages, "availability", "old_availability", "new_availability")
+
+
 def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_changes(load_pages(spark, tables_dir))
 
 
+def listing_stock_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_changes(load_pages(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------- categories
 
 

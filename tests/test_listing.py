@@ -156,3 +156,12 @@ def test_latest_products_and_price_changes(spark):
     assert [(c["earlier_page_id"], c["later_page_id"], c["old_price"], c["new_price"]) for c in changes] == [
         (1, 2, "£1.00", "£2.00")
     ]
+
+
+def test_stock_changes(spark):
+    url = "https://shop.example/catalogue/category/books/travel_2/index.html"
+    gone = CARD.replace("In stock", "Out of stock")
+    fetches = [(1, url, 200, CARD), (2, url, 200, CARD), (3, url, 200, gone), (4, url, 404, CARD), (5, url, 200, CARD)]
+    changes = [r.asDict() for r in L.stock_changes(_pages(spark, fetches)).collect()]
+    got = sorted((c["earlier_page_id"], c["later_page_id"], c["old_availability"], c["new_availability"]) for c in changes)
+    assert got == [(2, 3, "In stock", "Out of stock"), (3, 5, "Out of stock", "In stock")]

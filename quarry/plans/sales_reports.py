@@ -516,3 +516,32 @@ RESIDUAL_NULLS_SQL = "WITH clean AS (" + clean_sql() + """)
 SELECT * FROM clean WHERE quantity IS NULL OR price_per_unit IS NULL OR total_spent IS NULL
 ORDER BY quantity NULLS FIRST, price_per_unit NULLS FIRST, total_spent NULLS FIRST, transaction_date NULLS FIRST
 """
+
+
+def weekday_item_mix(cleaned: DataFrame) -> DataFrame:
+    """Each item's share of the sales at a location on each weekday, over rows with a read date.
+
+    ``weekday`` runs 1 (Monday) to 7 (Sunday). The share is taken over the
+    (location, weekday, item) counts, a table of at most locations x 7 x items rows,
+    so the window never sees the sales rows themselves.
+    """
+    dated = cleaned.where(~F.col("date_imputed"))
+    per = (
+        dated.withColumn("weekday", F.weekday("transaction_date") + 1)
+        .groupBy("location", "weekday", "item_name")
+        .agg(F.count(F.lit(1)).alias("transactions"), F.sum("quantity").alias("units"))
+    )
+    total = F.sum("transactions").over(Window.partitionBy("location", "weekday"))
+    return per.withColumn("share_pct", F.col("transactions") * 100.0 / total)
+
+
+def sales_weekday_item_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekday_item_mix(_cleaned(spark, tables_dir))
+
+
+WEEKDAY_ITEM_MIX_SQL = _CLEAN_CTE + """
+SELECT location, CAST(isodow(transaction_date) AS INTEGER) AS weekday, item_name,
+       COUNT(*) AS transactions, SUM(quantity) AS units,
+       COUNT(*) * 100.0 / SUM(COUNT(*)) OVER (PARTITION BY location, isodow(transaction_date)) AS share_pct
+FROM clean WHERE NOT date_imputed GROUP BY location, isodow(transaction_date), item_name
+"""

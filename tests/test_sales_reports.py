@@ -22,6 +22,7 @@ CASES = [
     (sr.sales_top_items, sr.TOP_ITEMS_SQL, ["rank", "item_name"]),
     (sr.sales_running_revenue, sr.RUNNING_REVENUE_SQL, None),
     (sr.sales_payment_by_location, sr.PAYMENT_BY_LOCATION_SQL, None),
+    (sr.sales_weekday_item_mix, sr.WEEKDAY_ITEM_MIX_SQL, None),
     (sr.sales_residual_nulls, sr.RESIDUAL_NULLS_SQL, ["quantity", "price_per_unit", "total_spent"]),
 ]
 

@@ -123,7 +123,7 @@ class Words:
             first = s[0]
             values = self.VALUES[np.frombuffer(self.text, np.uint8, e[-1] - first, first)]
             up, down = powers(len(values))
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up, dtype=np.uint64)))
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)], dtype=np.uint64)))
             out[lo : lo + len(s)] = (sums[e - first] - sums[s - first]) * down[s - first]
         return mix(out)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, map_arrays
+from quarry.llm.common import documents, map_arrays, with_columns
 
 # States after a character. Whitespace other than a blank, and the start of a text, share one.
 SPACE, BLANK, LETTERS, DIGITS, SIGNS, QUOTE, HALF_SUFFIX, SUFFIX = range(8)
@@ -244,12 +244,6 @@ def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return map_arrays(encoded, per_batch, with_columns(encoded, {"decoded": "binary"}))
 
 
-def with_columns(df: DataFrame, new: dict[str, str]) -> str:
-    """The schema of ``df`` with more columns, as text."""
-    old = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema.fields]
-    return ", ".join([*old, *(f"{name} {kind}" for name, kind in new.items())])
-
-
 def multilingual_ranks() -> str:
     """The rank file for many languages in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

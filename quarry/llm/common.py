@@ -45,7 +45,7 @@ class Workspace:
         return stored
 
     def remove(self, *names: str) -> None:
-        for name in names or tuple(self.names):
+        for name in names:
             remove_own(self.spark, f"{self.root}/{name}")
             self.names.remove(name)
 

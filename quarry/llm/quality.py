@@ -50,45 +50,51 @@ def shape_shares(text: str | None) -> tuple[list[int], list[float]]:
     return list(columns), [(n / len(words)) ** 0.5 for n in columns.values()]
 
 
-def examples(docs: DataFrame, id_col: str, text_col: str, most: int) -> tuple[np.ndarray, int]:
-    """Shape shares of at most about ``most`` rows, chosen by a hash of the id, and the number of rows."""
-    total = docs.count()
-    chosen = F.pmod(F.xxhash64(id_col, F.lit("example")), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most / max(total, 1)))
+class Examples:
+    """Word shape shares of a bounded sample of texts: one entry per text and shape."""
 
-    def per_batch(batch: pa.RecordBatch) -> dict:
-        columns, shares = zip(*map(shape_shares, batch.column(0).to_pylist()))
-        return {"columns": pa.array(columns, pa.list_(pa.int32())), "shares": pa.array(shares, pa.list_(pa.float64()))}
+    def __init__(self, docs: DataFrame, id_col: str, text_col: str, most: int):
+        """Take at most about ``most`` rows of ``docs``, chosen by a hash of the id."""
+        share = min(1.0, most / max(docs.count(), 1))
+        chosen = F.pmod(F.xxhash64(id_col, F.lit("example")), F.lit(1 << 30)) < int((1 << 30) * share)
+
+        def per_batch(batch: pa.RecordBatch) -> dict:
+            columns, shares = zip(*map(shape_shares, batch.column(0).to_pylist()))
+            return {"columns": pa.array(columns, pa.list_(pa.int32())), "shares": pa.array(shares, pa.list_(pa.float64()))}
+
+        rows = map_arrays(docs.where(chosen).select(text_col), per_batch, "columns array<int>, shares array<double>").toArrow()
+        columns, shares = (rows[name].combine_chunks() for name in ("columns", "shares"))
+        self.count = len(rows)
+        self.texts = np.repeat(np.arange(self.count), columns.value_lengths().to_numpy())
+        self.columns, self.shares = columns.flatten().to_numpy(), shares.flatten().to_numpy()
+
+    def scores(self, w: np.ndarray) -> np.ndarray:
+        return np.bincount(self.texts, w[self.columns] * self.shares, self.count) + w[-1]
 
-    rows = map_arrays(docs.where(chosen).select(text_col), per_batch, "columns array<int>, shares array<double>").collect()
-    dense = np.zeros((len(rows), FEATURES), np.float32)
-    for i, (columns, shares) in enumerate(rows):
-        dense[i, columns] = shares
-    return dense, total
+    def slope(self, of_scores: np.ndarray) -> np.ndarray:
+        """Mean slope of the weights, given the slope of each text's score."""
+        weights = np.bincount(self.columns, of_scores[self.texts] * self.shares, FEATURES + 1)
+        weights[-1] = of_scores.sum()
+        return weights / self.count
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def fit(good: Examples, unlabelled: Examples, prior: float) -> np.ndarray:
     """Weights (the last is the constant) with the least non-negative risk under the logistic loss.
 
     ``prior`` is the share of good text among the unlabelled.
     """
-    used = np.flatnonzero(good.any(axis=0) | unlabelled.any(axis=0))
-    good, unlabelled = (np.hstack((x[:, used], np.ones((len(x), 1), np.float32))) for x in (good, unlabelled))
-    w = np.zeros(len(used) + 1)
-    mean, square = np.zeros_like(w), np.zeros_like(w)
+    w, mean, square = np.zeros((3, FEATURES + 1))
     for step in range(1, STEPS + 1):
-        on_good, on_unlabelled = good @ w, unlabelled @ w
+        on_good, on_unlabelled = good.scores(w), unlabelled.scores(w)
         good_up, unlabelled_up = 1 / (1 + np.exp(-on_good)), 1 / (1 + np.exp(-on_unlabelled))
         # Loss of calling text bad: on the unlabelled, less what the good text among it adds.
         bad_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_good).mean()
-        bad_slope = unlabelled.T @ unlabelled_up / len(unlabelled) - prior * (good.T @ good_up) / len(good)
-        good_slope = -prior * (good.T @ (1 - good_up)) / len(good)
-        slope = good_slope + bad_slope if bad_risk >= 0 else -bad_slope
+        bad_slope = unlabelled.slope(unlabelled_up) - prior * good.slope(good_up)
+        slope = bad_slope - prior * good.slope(1 - good_up) if bad_risk >= 0 else -bad_slope
         slope += DECAY * w
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        w -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    out = np.zeros(FEATURES + 1)
-    out[used], out[-1] = w[:-1], w[-1]
-    return out
+        w = w - RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    return w
 
 
 def learn_quality(
@@ -104,9 +110,9 @@ def learn_quality(
     labelled = docs.join(labels.select(id_col, "quality").where("quality IS NOT NULL").distinct(), id_col, "left")
     prior = labelled.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     prior = min(max(0.5 if prior is None else prior, 0.01), 0.99)
-    good, _ = examples(labelled.where("quality = 1"), id_col, text_col, max_examples)
-    unlabelled, _ = examples(labelled.where("quality IS NULL"), id_col, text_col, max_examples)
-    if not len(good) or not len(unlabelled):
+    good = Examples(labelled.where("quality = 1"), id_col, text_col, max_examples)
+    unlabelled = Examples(labelled.where("quality IS NULL"), id_col, text_col, max_examples)
+    if not good.count or not unlabelled.count:
         return np.append(np.zeros(FEATURES), np.log(prior / (1 - prior)))
     return fit(good, unlabelled, prior)
 

@@ -53,6 +53,7 @@ SPECIAL = frozenset(
     ).split()
 )
 DOCUMENT_TAGS = frozenset(("html", "head", "body"))
+HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 _WS = re.compile(r"[ \t\n\f\r]+")
 # A tag left open at the very end of a page: "<" then a tag name start, "/" or "!", and no ">" after it.
 _CUT_TAG = re.compile(r"<(?:[A-Za-z!]|/[A-Za-z])[^>]*\Z")
@@ -92,6 +93,31 @@ class _TreeBuilder(HTMLParser):
         self.stack: list[Element] = []
         self.elements: list[Element] = []
         self.texts: list[str] = []
+        self.document: dict[str, Element] = {}
+
+    # -- the elements every page has, written or not
+    def _open_document(self, tag: str, attrs=()) -> None:
+        """Open ``html``, ``head`` or ``body`` where it starts; a repeated tag only adds attributes."""
+        if tag in self.document:
+            for k, v in attrs:
+                self.document[tag].attrs.setdefault(k, "" if v is None else v)
+            return
+        if tag != "html":
+            self._open_document("html")
+            if "body" in self.document:
+                return
+            while len(self.stack) > 1:
+                self._pop()
+        self.document[tag] = self._new(tag, attrs)
+        self.stack.append(self.document[tag])
+
+    def _make_room(self, tag: str) -> None:
+        """Content of a page starts its head or its body, whichever it belongs to."""
+        if "body" not in self.document:
+            if tag not in HEAD_CONTENT:
+                self._open_document("body")
+            elif "head" not in self.document:
+                self._open_document("head")
 
     # -- stack helpers
     def _pop(self) -> Element:
@@ -135,7 +161,9 @@ class _TreeBuilder(HTMLParser):
     # -- tokens
     def handle_starttag(self, tag, attrs):
         if tag in DOCUMENT_TAGS:
+            self._open_document(tag, attrs)
             return
+        self._make_room(tag)
         if tag == "image":
             tag = "img"
         if tag == "li" or tag in ("dd", "dt"):
@@ -178,6 +206,7 @@ class _TreeBuilder(HTMLParser):
                 self._implied_end("p")
                 self._pop_until(("p",))
             else:
+                self._make_room("p")
                 self._new("p", [])
         elif tag == "li":
             if self._in_scope(("li",), frozenset(("ol", "ul"))):
@@ -208,6 +237,8 @@ class _TreeBuilder(HTMLParser):
                     break
 
     def handle_data(self, data):
+        if data.strip() and (not self.stack or self.stack[-1].tag in ("html", "head")):
+            self._make_room("text")
         self.texts.append(data)
 
     def finish(self) -> Document:

@@ -1,26 +1,18 @@
-"""Joins against lookups derived from the data, broadcast only after their size is measured."""
+"""Joins against lookups derived from the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
 
-BROADCAST_ROWS = 500_000
 
+def join_lookup(df: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``df`` to ``lookup``, usually an aggregate of the same table.
 
-def join_lookup(df: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``df`` to ``lookup``, broadcasting the lookup only when it proves small.
-
-    The lookup (usually an aggregate of the same table) is checkpointed once, which
-    both cuts its lineage and gives its exact row count. Up to ``max_rows`` rows it
-    is broadcast, so the large side is not shuffled; beyond that the join is left to
-    a shuffle join, where adaptive execution splits skewed keys. Equality join: NULL
-    keys match nothing.
+    The lookup is checkpointed once, which cuts its lineage. Adaptive execution broadcasts it
+    if its measured size in bytes allows, and otherwise splits skewed keys of a shuffle join.
+    Equality join: NULL keys match nothing.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    stored = lookup.checkpoint(eager=True)
-    if stored.count() <= max_rows:
-        stored = F.broadcast(stored)
-    return df.join(stored, on=on, how=how)
+    return df.join(lookup.checkpoint(eager=True), on=on, how=how)

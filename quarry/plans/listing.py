@@ -180,7 +180,7 @@ def listing_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_pages(pages: DataFrame, out_dir: str) -> DataFrame:
-    """Keep usable fetches (status 200, HTML not blank); quarantine the rest with a reason; write both."""
+    """Keep usable fetches (status 200, HTML not blank); quarantine the rest whole, with a reason; write both."""
     blank = F.col("html").isNull() | ~F.col("html").rlike(r"(?U)\S")
     reason = (
         F.when(F.col("status").isNull(), F.lit("failed"))
@@ -188,7 +188,7 @@ def ingest_pages(pages: DataFrame, out_dir: str) -> DataFrame:
         .when(blank, F.lit("empty"))
     )
     marked = pages.withColumn("reason", reason)
-    save_table(marked.where(F.col("reason").isNotNull()).drop("html"), f"{out_dir}/listing_pages_quarantine")
+    save_table(marked.where(F.col("reason").isNotNull()), f"{out_dir}/listing_pages_quarantine")
     kept = marked.where(F.col("reason").isNull()).select("page_id", "url", "fetched_at", "html")
     return save_table(kept, f"{out_dir}/listing_pages")
 
@@ -345,32 +345,30 @@ def next_links(pages: DataFrame) -> DataFrame:
     return ok.mapInArrow(body, "url string, target string").distinct()
 
 
-def pagination_reach(pages: DataFrame, max_hops: int = 10_000) -> DataFrame:
+def pagination_reach(pages: DataFrame) -> DataFrame:
     """Every fetched page reachable from each category's first page along next-page links, with the least hops.
 
-    Breadth-first search as repeated joins of the frontier with the edge table. Each
-    round's frontier is checkpointed, which cuts the lineage and lets the loop stop
-    when a round reaches nothing new.
+    Round by round, the jumps double: after round k all pages within 2^k - 1 hops are
+    known, and one join with the jumps of exactly 2^k hops finds those up to 2^(k+1) - 1.
+    A chain of thousands of pages takes a dozen rounds. The search ends with the first round
+    that reaches nothing new. Each round is checkpointed, which cuts the lineage.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     fetched = pages.select("url").distinct()
-    edges = next_links(pages).join(fetched.withColumnRenamed("url", "target"), "target", "left_semi").checkpoint()
+    jumps = next_links(pages).join(fetched.withColumnRenamed("url", "target"), "target", "left_semi")
+    jumps = jumps.select("url", "target").checkpoint()
     starts = fetched.where(F.col("url").endswith("/index.html") & F.col("url").contains("/catalogue/category/"))
-    frontier = starts.select(F.col("url").alias("start_url"), "url", F.lit(0).alias("hops")).checkpoint()
-    reached = frontier
-    for _ in range(max_hops):
-        step = (
-            frontier.join(edges, "url")
-            .select("start_url", F.col("target").alias("url"), (F.col("hops") + 1).alias("hops"))
-            .join(reached.select("start_url", "url"), ["start_url", "url"], "left_anti")
-            .dropDuplicates(["start_url", "url"])
-            .checkpoint()
-        )
-        if step.isEmpty():
-            break
-        reached = reached.unionByName(step)
-        frontier = step
-    return reached.select("start_url", "url", F.col("hops").cast("int").alias("hops"))
+    reached = starts.select(F.col("url").alias("start_url"), "url", F.lit(0).alias("hops")).checkpoint()
+    known, length = reached.count(), 1
+    while True:
+        ahead = reached.join(jumps, "url").select("start_url", F.col("target").alias("url"), (F.col("hops") + length).alias("hops"))
+        reached = reached.unionByName(ahead).groupBy("start_url", "url").agg(F.min("hops").alias("hops")).checkpoint()
+        before, known = known, reached.count()
+        if known == before:
+            return reached.select("start_url", "url", F.col("hops").cast("int").alias("hops"))
+        onward = jumps.select(F.col("url").alias("target"), F.col("target").alias("next"))
+        jumps = jumps.join(onward, "target").select("url", F.col("next").alias("target")).distinct().checkpoint()
+        length *= 2
 
 
 def listing_pagination_reach(spark: SparkSession, tables_dir: str) -> DataFrame:

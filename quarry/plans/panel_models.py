@@ -7,66 +7,47 @@ is bounded by the length of the series.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.panel import latest_reports, load_cases
-from quarry.session import ship_by_value
-
-FORECAST_DDL = "location string, date date, horizon int, forecast_new_cases double"
-
 
-def _forecast_location(pdf, horizon: int = 28, damping: float = 0.9):
-    """Damped-trend, weekday-seasonal forecast of one location's daily new cases.
-
-    Missing days and NULLs count as 0 and negative corrections are clipped. The level
-    is the last 7-day mean, the trend the change against the 7 days before, damped by
-    ``damping`` per day, and a weekday profile over the last 28 days shapes the week.
-    """
-    import numpy as np
-    import pandas as pd
-
-    loc = pdf["location"].iloc[0]
-    s = pdf.set_index(pd.to_datetime(pdf["date"]))["new_cases"].astype("float64")
-    s = s.reindex(pd.date_range(s.index.min(), s.index.max(), freq="D")).fillna(0.0).clip(lower=0.0)
-    last = s.iloc[-7:]
-    level = float(last.mean())
-    before = s.iloc[-14:-7]
-    trend = (level - float(before.mean())) / 7.0 if len(before) == 7 else 0.0
-    window = s.iloc[-28:]
-    profile = np.ones(7)
-    if window.mean() > 0:
-        by_day = window.groupby(window.index.dayofweek).mean()
-        for d, v in by_day.items():
-            profile[d] = v / window.mean()
-    end = s.index.max()
-    rows = []
-    damp_sum = 0.0
-    for h in range(1, horizon + 1):
-        damp_sum += damping**h
-        day = end + pd.Timedelta(days=h)
-        value = max(0.0, (level + trend * damp_sum) * profile[day.dayofweek])
-        rows.append((loc, day.date(), h, value))
-    return pd.DataFrame(rows, columns=["location", "date", "horizon", "forecast_new_cases"])
+# Days after which a report counts 1/e as much: for the level, and for the profile of the week.
+LEVEL_DAYS, WEEK_DAYS = 2.0, 30.0
 
 
 def case_forecast(cases: DataFrame, horizon: int = 28) -> DataFrame:
-    """Daily new-case forecasts per location for ``horizon`` days after its last report.
+    """Daily new-case forecasts per location for ``horizon`` days after the last day of the whole panel.
 
-    One pandas model per location through ``applyInPandas``; the grouping input is one
-    row per (location, day), so a group is bounded by the length of the series.
+    A location's level comes from all its known daily figures, weighted by age and freed from
+    the pattern of the week; each forecast is that level times its weekday's usual share. Days without a figure have no part in
+    either mean; negative corrections count as 0. A location without any figure has no forecast.
     """
-    ship_by_value(__name__)
-    series = latest_reports(cases).select("location", "date", "new_cases").where(F.col("date").isNotNull())
-
-    def fit(pdf):
-        return _forecast_location(pdf, horizon)
-
-    return series.groupBy("location").applyInPandas(fit, FORECAST_DDL)
+    known = latest_reports(cases).select("location", "date", F.greatest("new_cases", F.lit(0.0)).alias("n"))
+    known = known.where("date IS NOT NULL AND n IS NOT NULL")
+    end = cases.agg(F.max("date")).first()[0]
+    age = F.date_diff(F.lit(end), F.col("date"))
+    recent, usual = F.exp(-age / LEVEL_DAYS), F.exp(-age / WEEK_DAYS)
+    days = known.groupBy("location", F.weekday("date").alias("day")).agg(
+        F.sum(recent * F.col("n")).alias("level"),
+        F.sum(recent).alias("level_weight"),
+        F.sum(usual * F.col("n")).alias("cases"),
+        F.sum(usual).alias("weight"),
+    )
+    mean = F.sum("cases") / F.sum("weight")
+    profile = F.map_from_entries(F.collect_list(F.struct("day", F.col("cases") / F.col("weight"))))
+    places = days.groupBy("location").agg(
+        F.try_divide(F.sum("level") * mean, F.sum(F.col("level_weight") * F.col("cases") / F.col("weight"))).alias("level"),
+        mean.alias("mean"),
+        profile.alias("profile"),
+    )
+    ahead = places.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    ahead = ahead.withColumn("date", F.date_add(F.lit(end), F.col("horizon")))
+    share = F.coalesce(F.try_divide(F.try_element_at("profile", F.weekday("date")), F.col("mean")), F.lit(1.0))
+    forecast = F.coalesce(F.col("level"), F.col("mean")) * share
+    return ahead.select("location", "date", "horizon", forecast.alias("forecast_new_cases"))
 
 
 def panel_case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,7 +189,7 @@ def _filled_proportionally(raw: DataFrame, scratch: str) -> DataFrame:
 def _finish(filled: DataFrame, out_dir: str, seed: int) -> DataFrame:
     stage = save_table(filled.select(*OUTPUT_COLUMNS), f"{out_dir}/cleaned_dirty_cafe_sales")
     final = fill_dates(stage, seed=seed)
-    return save_table(final.select(*OUTPUT_COLUMNS, "date_imputed"), f"{out_dir}/cleaned_cafe_sales")
+    return save_table(final.select(*OUTPUT_COLUMNS), f"{out_dir}/cleaned_cafe_sales")
 
 
 def cleaned_rows(raw: DataFrame, scratch: str, seed: int = DATE_SEED) -> DataFrame:
@@ -200,21 +200,16 @@ def cleaned_rows(raw: DataFrame, scratch: str, seed: int = DATE_SEED) -> DataFra
     return fill_dates(_filled_proportionally(raw, scratch), seed=seed).select(*OUTPUT_COLUMNS, "date_imputed")
 
 
-def clean_sales_stored(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> DataFrame:
-    """The proportional pipeline; returns the stored final table, ``date_imputed`` included."""
-    scratch = f"{out_dir}/_work"
-    stored = _finish(_filled_proportionally(raw, scratch), out_dir, seed)
-    remove_own(raw.sparkSession, scratch)
-    return stored
-
-
 def clean_sales(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> DataFrame:
     """Clean the export as intended: proportional fills of payment method and location.
 
     Writes ``cleaned_dirty_cafe_sales`` (after the fills) and ``cleaned_cafe_sales``
     (final) under ``out_dir`` and returns the final rows.
     """
-    return clean_sales_stored(raw, out_dir, seed).select(*OUTPUT_COLUMNS)
+    scratch = f"{out_dir}/_work"
+    stored = _finish(_filled_proportionally(raw, scratch), out_dir, seed)
+    remove_own(raw.sparkSession, scratch)
+    return stored
 
 
 def clean_sales_fixed(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> DataFrame:
@@ -224,7 +219,7 @@ def clean_sales_fixed(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> Da
     located = fill_by_cutoffs(step2, "location", "transaction_id", *FIXED_LOCATION_CUTOFFS)
     step3 = _store(fill_quantity_and_total(located), f"{scratch}/step3")
     filled = fill_by_cutoffs(step3, "payment_method", "transaction_id", *FIXED_PAYMENT_CUTOFFS)
-    stored = _finish(filled, out_dir, seed).select(*OUTPUT_COLUMNS)
+    stored = _finish(filled, out_dir, seed)
     remove_own(raw.sparkSession, scratch)
     return stored
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def _repair_round(work: DataFrame, pairs: DataFrame, round_no: int) -> DataFrame
     )
 
 
-def iterative_repair(raw: DataFrame, scratch: str, max_rounds: int = 100) -> DataFrame:
+def iterative_repair(raw: DataFrame, scratch: str) -> DataFrame:
     """Repair item, price, quantity and total in rounds until a round fills nothing.
 
     Rows with nothing missing never change, so they are set aside once; their
@@ -63,7 +65,7 @@ def iterative_repair(raw: DataFrame, scratch: str, max_rounds: int = 100) -> Dat
     base_pairs = spark.read.parquet(f"{scratch}/base_pairs")
     rows.where(gap).write.mode("error").parquet(f"{scratch}/round-0")
     work = spark.read.parquet(f"{scratch}/round-0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         own_pairs = work.where(F.col("item_name").isNotNull()).select("price_per_unit", "item_name").distinct()
         pairs = base_pairs.unionByName(own_pairs).distinct()
         path = f"{scratch}/round-{round_no}"

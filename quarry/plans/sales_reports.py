@@ -19,6 +19,8 @@ from quarry.plans.sales import (
     clean_sql,
     cleaned_rows,
     drop_unrecoverable,
+    fill_item_and_price,
+    fill_quantity_and_total,
     load_sales,
     sentinel_rows,
 )
@@ -155,7 +157,7 @@ def missing_value_audit(raw: DataFrame) -> DataFrame:
                 F.col(f"_s{i}").alias("sentinel_count"),
                 F.col(f"_u{i}").alias("unreadable_count"),
                 missing.alias("missing"),
-                (missing * 100.0 / F.col("_rows")).alias("missing_pct"),
+                F.try_divide(missing * 100.0, F.col("_rows")).alias("missing_pct"),
             )
         )
     return stats.select(F.inline(F.array(*rows)))
@@ -391,6 +393,12 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned_rows(load_sales(spark, tables_dir), new_output_dir(spark, "sales_clean_work"))
 
 
+def _item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, quantities and totals of the cleaned rows; payments, locations and dates stay unfilled."""
+    rows = fill_quantity_and_total(fill_item_and_price(sentinel_rows(load_sales(spark, tables_dir))))
+    return rows.where(F.col("item_name").isNotNull()).select("item_name", "quantity", "total_spent")
+
+
 def item_revenue(cleaned: DataFrame) -> DataFrame:
     """Transactions, units and revenue per item."""
     return cleaned.groupBy("item_name").agg(
@@ -401,7 +409,7 @@ def item_revenue(cleaned: DataFrame) -> DataFrame:
 
 
 def sales_item_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return item_revenue(_cleaned(spark, tables_dir))
+    return item_revenue(_item_sales(spark, tables_dir))
 
 
 _CLEAN_CTE = "WITH clean AS (" + clean_sql(flag=True) + ")\n"
@@ -437,7 +445,7 @@ def top_items(cleaned: DataFrame, k: int = 10) -> DataFrame:
 
 
 def sales_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_items(_cleaned(spark, tables_dir))
+    return top_items(_item_sales(spark, tables_dir))
 
 
 TOP_ITEMS_SQL = _CLEAN_CTE + """

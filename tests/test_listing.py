@@ -111,7 +111,7 @@ def test_selectors_text_and_attributes(spark):
 def test_tree_rules():
     # Stray end tag makes an empty paragraph; a page cut inside a tag drops that tag.
     doc = H.parse("<p>a</p></p><div><h3><a href='u'>T</a></h3><p>x<div>y</div></div><a href='z'>cut</a")
-    assert [e.tag for e in doc.elements] == ["p", "p", "div", "h3", "a", "p", "div", "a"]
+    assert [e.tag for e in doc.elements] == ["html", "body", "p", "p", "div", "h3", "a", "p", "div", "a"]
     assert [doc.text(e) for e in doc.elements if e.tag == "p"] == ["a", "", "x"]
     assert doc.text(doc.elements[-1]) == "cut"
 
@@ -165,3 +165,32 @@ def test_stock_changes(spark):
     changes = [r.asDict() for r in L.stock_changes(_pages(spark, fetches)).collect()]
     got = sorted((c["earlier_page_id"], c["later_page_id"], c["old_availability"], c["new_availability"]) for c in changes)
     assert got == [(2, 3, "In stock", "Out of stock"), (3, 5, "Out of stock", "In stock")]
+
+
+def test_long_page_chain_is_followed_to_its_end(spark):
+    # A made-up category whose pages link to one another 150 times.
+    base = "http://shop.example/catalogue/category/books/long_1/"
+    name = lambda i: "index.html" if i == 0 else f"page-{i + 1}.html"
+    page = lambda i: f'<ul><li class="next"><a href="{name(i + 1)}">next</a></li></ul>' if i < 150 else "<p>end</p>"
+    rows = [(i, base + name(i), 200, page(i)) for i in range(151)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, status int, html string")
+    assert {r.url: r.hops for r in L.pagination_reach(pages).collect()} == {base + name(i): i for i in range(151)}
+
+
+def test_quarantined_pages_keep_their_html(spark, tmp_path):
+    schema = "page_id long, url string, fetched_at timestamp_ntz, status int, html string"
+    rows = [(1, "a", None, 200, "<p>x</p>"), (2, "b", None, 404, "<p>gone</p>"), (3, "c", None, None, None), (4, "d", None, 200, " ")]
+    kept = L.ingest_pages(spark.createDataFrame(rows, schema), str(tmp_path))
+    assert [r.page_id for r in kept.collect()] == [1]
+    aside = spark.read.parquet(str(tmp_path / "listing_pages_quarantine"))
+    assert {(r.page_id, r.reason, r.html) for r in aside.collect()} == {(2, "status", "<p>gone</p>"), (3, "failed", None), (4, "empty", " ")}
+
+
+def test_selectors_may_start_at_the_document():
+    from quarry.operators.html import parse, parse_selector, select
+
+    texts = lambda html, selector: [parse(html).text(e) for e in select(parse(html), parse_selector(selector))]
+    for html in ("<html><head><title>t</title></head><body><p>a</p></body></html>", "<title>t</title><p>a"):
+        assert texts(html, "html body p") == ["a"]
+        assert texts(html, "head title") == ["t"]
+        assert texts(html, "body title") == texts(html, "head p") == []

@@ -10,27 +10,31 @@ from quarry.plans import panel_models as pm
 from quarry.plans.panel import latest_reports, load_cases
 
 
-def test_forecast_covers_four_weeks_after_each_series(spark, sf001):
+def test_forecast_covers_four_weeks_after_the_panel(spark, sf001):
     cases = load_cases(spark, sf001)
     fc = pm.case_forecast(cases).collect()
-    last = {r["location"]: r["d"] for r in latest_reports(cases).groupBy("location").agg(F.max("date").alias("d")).collect()}
-    assert {r["location"] for r in fc} == set(last)
+    last = cases.agg(F.max("date")).first()[0]
+    assert {r["location"] for r in fc} == {r[0] for r in cases.where("new_cases IS NOT NULL").select("location").distinct().collect()}
     for r in fc:
         assert r["forecast_new_cases"] >= 0
-        assert r["date"] == last[r["location"]] + dt.timedelta(days=r["horizon"])
-    assert len(fc) == 28 * len(last)
+        assert r["date"] == last + dt.timedelta(days=r["horizon"])
+    assert len(fc) == 28 * len({r["location"] for r in fc})
 
 
-def test_forecast_backtest_beats_zero(spark, sf001):
+def test_forecast_beats_repeating_last_week(spark, sf001):
     cases = load_cases(spark, sf001)
-    cut = dt.date(2022, 6, 30)
-    fc = pm.case_forecast(cases.where(F.col("date") <= F.lit(cut))).select("location", "date", "forecast_new_cases")
-    actual = latest_reports(cases).where(F.col("date") > F.lit(cut)).select(
-        "location", "date", F.greatest(F.coalesce("new_cases", F.lit(0.0)), F.lit(0.0)).alias("y")
-    )
-    scored = fc.join(actual, ["location", "date"])
-    err = scored.agg(F.avg(F.abs(F.col("forecast_new_cases") - F.col("y"))).alias("m"), F.avg("y").alias("z")).first()
-    assert err["m"] <= err["z"]
+    forecast_error = repeat_error = 0.0
+    for cut in (dt.date(2021, 6, 30), dt.date(2021, 12, 31), dt.date(2022, 6, 30)):
+        seen = cases.where(F.col("date") <= F.lit(cut))
+        daily = latest_reports(cases).select("location", "date", F.greatest("new_cases", F.lit(0.0)).alias("y"))
+        week = daily.where((F.col("date") > F.date_sub(F.lit(cut), 7)) & (F.col("date") <= F.lit(cut)))
+        week = week.select("location", F.weekday("date").alias("day"), F.col("y").alias("repeated"))
+        actual = daily.where((F.col("date") > F.lit(cut)) & F.col("y").isNotNull()).withColumn("day", F.weekday("date"))
+        scored = pm.case_forecast(seen).join(actual, ["location", "date"]).join(week, ["location", "day"])
+        forecast, repeated = (F.sum(F.abs(F.col(c) - F.col("y"))) for c in ("forecast_new_cases", "repeated"))
+        errors = scored.where("repeated IS NOT NULL").agg(forecast, repeated).first()
+        forecast_error, repeat_error = forecast_error + errors[0], repeat_error + errors[1]
+    assert forecast_error < repeat_error
 
 
 def test_clusters_label_every_location_and_group_equal_shapes(spark, sf001):

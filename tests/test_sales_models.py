@@ -92,3 +92,16 @@ def test_item_model_held_out_accuracy(spark, sf001):
     accuracy = scored.where(F.col("predicted_item") == F.col("truth")).count() / scored.count()
     top = train.groupBy("item").count().orderBy(F.desc("count")).first()["count"] / train.count()
     assert accuracy > top
+
+
+def test_repair_runs_until_nothing_is_left_to_fill(spark, tmp_path):
+    # Made-up menu in which each item's price is first known from the item before: one round per link.
+    links = 6
+    rows = []
+    for i in range(links):
+        rows.append((f"T{i}a", f"item{i}", None if i else 1.0, None if i else 10.0, None if i else 10.0))
+        # The price of the next item follows from a row that first needs its own item.
+        rows.append((f"T{i}b", f"item{i + 1}", 1.0, None, 10.0 + i + 1))
+    raw = spark.createDataFrame(rows, "transaction_id string, item string, quantity double, price_per_unit double, total_spent double")
+    got = sm.iterative_repair(raw, str(tmp_path / "work")).collect()
+    assert_same_rows([tuple(r) for r in got], [(r["id"], r["item"], r["q"], r["p"], r["t"], r["last"]) for r in _brute_repair(rows)])

@@ -169,3 +169,14 @@ def test_incremental_cleaning_in_one_batch_matches_one_pass(spark, sf001):
     assert_same_rows(
         [tuple(r) for r in got.collect()], [tuple(r) for r in expected.select(*OUTPUT_COLUMNS).collect()]
     )
+
+
+def test_lost_item_is_filled_once_its_price_is_seen(spark, tmp_path):
+    # Made-up sales: the first file has a lost item at a price that only the second file explains.
+    from quarry.sources.tables import CAFE_TRANSACTIONS
+
+    source = str(tmp_path / "in")
+    for row in (("T1", "ERROR", 1.0, 5.0, 5.0, "Cash", "In-store", "2023-01-01"), ("T2", "Soup", 2.0, 5.0, 10.0, "Cash", "In-store", "2023-01-02")):
+        spark.createDataFrame([row], CAFE_TRANSACTIONS).coalesce(1).write.mode("append").parquet(source)
+        got = sales_stream.clean_incremental_stream(spark, source, str(tmp_path / "out"), files_per_batch=1)
+    assert {(r.transaction_id, r.item_name) for r in got.collect()} == {("T1", "Soup"), ("T2", "Soup")}

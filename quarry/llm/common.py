@@ -66,13 +66,17 @@ class Workspace:
         self.spark.sparkContext._jvm.System.gc()
 
 
-def map_arrays(df: DataFrame, per_batch: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``per_batch`` (batch to column arrays) to every Arrow batch of ``df``."""
+#: Rows of an Arrow batch worked on at a time: Spark sends thousands, which with long texts would fill a task's memory.
+SLICE = 256
+
+
+def map_arrays(df: DataFrame, per_slice: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """Apply ``per_slice`` (some rows to column arrays) to all rows of ``df``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(per_batch(batch))
+            for start in range(0, batch.num_rows, SLICE):
+                yield pa.RecordBatch.from_pydict(per_slice(batch.slice(start, SLICE)))
 
     return df.mapInArrow(run, schema)
 

@@ -55,7 +55,7 @@ WHITE_SPACE = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B
 #: Characters cut at a time, which bounds the memory of a very long text.
 CUT_BLOCK = 1 << 20
 #: Pieces remembered with their ids, and the longest piece worth remembering.
-CACHE_SIZE, CACHE_CHARS = 1 << 20, 64
+CACHE_SIZE, CACHE_CHARS = 1 << 18, 64
 
 
 def character_states() -> np.ndarray:

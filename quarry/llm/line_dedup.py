@@ -8,20 +8,37 @@ position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents
+from quarry.llm.common import documents, map_arrays, with_columns
 
 SPACES = " \t\n\x0b\f\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def line_key(line: Column) -> Column:
-    """The line without white space at its ends and with A-Z in lower case."""
-    bare = F.trim(line, F.lit(SPACES))
-    ascii_only = F.octet_length(bare) == F.char_length(bare)
-    return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
+def line_keys(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
+    """``id``, ``pos`` and ``hash`` of every line whose key is long enough.
+
+    The key is the line without white space at its ends and with A-Z in lower case; its
+    128-bit hash stands for it.
+    """
+
+    def per_slice(batch: pa.RecordBatch) -> dict:
+        rows, positions, hashes = [], [], []
+        for row, text in enumerate(batch.column(1).to_pylist()):
+            for position, line in enumerate((text or "").split("\n")):
+                bare = line.strip(SPACES)
+                if len(bare) >= min_chars:
+                    rows.append(row)
+                    positions.append(position)
+                    hashes.append(xxhash.xxh3_128_digest(bare.encode().lower()))
+        ids = batch.column(0).take(pa.array(rows, pa.int64()))
+        return {"id": ids, "pos": pa.array(positions, pa.int32()), "hash": pa.array(hashes, pa.binary())}
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return map_arrays(docs.where(F.col(id_col).isNotNull()).select(id_col, text_col), per_slice, f"id {kind}, pos int, hash binary")
 
 
 def dedup_lines(
@@ -38,35 +55,30 @@ def dedup_lines(
     count as one document and get the same result. Columns named ``n_lines`` or
     ``n_dropped`` in the input are replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
     # Hashes are counted per (hash, document) before they are counted per hash, so a line
     # that every document holds is reduced before it meets in one task.
-    keys = (
-        docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-        .select("id", "pos", line_key(F.col("line")).alias("key"))
-        .where(F.char_length("key") >= min_chars)
-        .select("id", "pos", F.unhex(F.md5("key")).alias("hash"))
-    )
+    keys = line_keys(docs, id_col, text_col, min_chars)
     shared = keys.groupBy("hash").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper"))
     shared = shared.where(F.col("n") >= min_docs).select("hash", "keeper")
     dropped = (
         keys.join(shared, "hash").where(F.col("id") != F.col("keeper")).groupBy("id").agg(F.collect_set("pos").alias("dropped"))
     )
 
-    others = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
-    rows = docs.select(F.struct(*others).alias("row"), F.col(id_col).alias("id"), F.split(text, "\n").alias("lines"))
-    rows = rows.join(dropped, "id", "left")
-    n_lines = F.size("lines")
-    kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), "dropped")
-    kept_text = F.array_join(F.transform(kept, lambda i: F.col("lines")[i]), "\n")
-    new_text = F.when(F.col("dropped").isNull(), F.array_join("lines", "\n")).otherwise(kept_text)
-    columns = [new_text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c in (*others, text_col)]
-    return rows.select(
-        *columns,
-        n_lines.cast("long").alias("n_lines"),
-        F.size(F.coalesce("dropped", F.array().cast("array<int>"))).cast("long").alias("n_dropped"),
-    )
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*names).alias("row")).join(dropped, "id", "left")
+    rows = rows.select(F.col("dropped"), *(F.col("row")[c].alias(c) for c in names))
+
+    def put_together(batch: pa.RecordBatch) -> dict:
+        kept, counts, gone = [], [], []
+        for text, positions in zip(batch.column(1 + names.index(text_col)).to_pylist(), batch.column(0).to_pylist()):
+            lines, away = (text or "").split("\n"), set(positions or ())
+            kept.append("\n".join([line for i, line in enumerate(lines) if i not in away]) if away else text or "")
+            counts.append(len(lines))
+            gone.append(len(away))
+        columns = dict(zip(names, batch.columns[1:])) | {text_col: pa.array(kept, pa.string())}
+        return columns | {"n_lines": pa.array(counts, pa.int64()), "n_dropped": pa.array(gone, pa.int64())}
+
+    return map_arrays(rows, put_together, with_columns(docs.select(*names), {"n_lines": "long", "n_dropped": "long"}))
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

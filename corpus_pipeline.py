@@ -45,8 +45,10 @@ def with_mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text; ``round_trip`` says whether its tokens decode to the same text."""
     ranks = multilingual_ranks()
-    decoded = decode_tokens(encode_texts(docs, ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    decoded = decode_tokens(encoded.withColumn("digest", digest).drop("text"), ranks)
+    same = F.sha2("decoded", 256) == F.col("digest")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "token_positions", same.alias("round_trip"))
 
 

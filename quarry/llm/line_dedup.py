@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import documents, map_arrays, with_columns
+from quarry.session import ensure_checkpoint_dir
 
 SPACES = " \t\n\x0b\f\r"
 
@@ -59,7 +60,9 @@ def dedup_lines(
     # that every document holds is reduced before it meets in one task.
     keys = line_keys(docs, id_col, text_col, min_chars)
     shared = keys.groupBy("hash").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper"))
-    shared = shared.where(F.col("n") >= min_docs).select("hash", "keeper")
+    # Stored apart, the shared lines are broadcast if they are few; if not, the join can split the most common ones.
+    ensure_checkpoint_dir(docs.sparkSession)
+    shared = shared.where(F.col("n") >= min_docs).select("hash", "keeper").checkpoint()
     dropped = (
         keys.join(shared, "hash").where(F.col("id") != F.col("keeper")).groupBy("id").agg(F.collect_set("pos").alias("dropped"))
     )

@@ -210,8 +210,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
     """Return ``docs`` with ``n_tokens``, ``token_ids`` and ``token_positions``.
 
     ``token_ids`` holds little-endian unsigned 32-bit integers, as training data is stored.
-    ``token_positions`` holds the byte position of each token in the UTF-8 text, as 64-bit
-    integers, so that any run of tokens can be traced to its text and decoded in place.
+    ``token_positions`` holds the byte position of each token in the UTF-8 text in the same
+    form, so that any run of tokens can be traced to its text and decoded in place.
 
     Strings of special tokens are ordinary text. A null text is encoded like an empty one,
     to no tokens. Input columns with the names of the three new ones are replaced.
@@ -225,7 +225,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
         return dict(zip(batch.schema.names, batch.columns)) | {
             "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
             "token_ids": pa.array(ids, pa.binary()),
-            "token_positions": pa.array([pairs.value.positions(x).tobytes() for x in ids], pa.binary()),
+            "token_positions": pa.array([pairs.value.positions(x).astype("<u4").tobytes() for x in ids], pa.binary()),
         }
 
     return map_arrays(docs, per_batch, with_columns(docs, new))
@@ -238,7 +238,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def per_batch(batch: pa.RecordBatch) -> dict:
         both = zip(batch.column("token_ids").to_pylist(), batch.column("token_positions").to_pylist())
-        decoded = [None if ids is None else pairs.value.decode(ids, np.frombuffer(at, np.int64)) for ids, at in both]
+        decoded = [None if ids is None else pairs.value.decode(ids, np.frombuffer(at, "<u4").astype(np.int64)) for ids, at in both]
         return dict(zip(batch.schema.names, batch.columns)) | {"decoded": pa.array(decoded, pa.binary())}
 
     return map_arrays(encoded, per_batch, with_columns(encoded, {"decoded": "binary"}))

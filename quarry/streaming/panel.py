@@ -17,7 +17,7 @@ from quarry.sources.tables import CASE_REPORTS, VACCINATION_REPORTS, table_path
 from quarry.streaming.common import batch_appender, read_latest_batches, read_stream, run
 
 CURRENT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CASE_REPORTS.fields)
-DAILY_ROWS_DDL = "date date, location string, reported_at timestamp_ntz, new_cases double, new_deaths bigint"
+DAILY_ROWS_DDL = "date date, location string, reported_at timestamp_ntz, new_cases double, new_deaths bigint, country boolean"
 TOTALS_DDL = "location string, doses bigint, days_reported bigint, last_date date"
 
 
@@ -45,20 +45,21 @@ def panel_revisions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_global_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Global daily new cases and deaths over countries, revisions replacing earlier figures.
 
-    The stream keeps, per (date, location) of a country row, the latest report: an
+    A revision that clears the continent takes its location's day out of the totals, and
+    one that sets it brings the day in: rows of regions are left out only after the latest
+    report of each day is known. The stream keeps that report per (date, location): an
     aggregate whose partial step reduces a heavily revised day map-side, with one
     state entry per panel key. Changed keys go to the per-batch keyed sink, and the
     day totals are summed over the current rows when the result is read.
     """
     stream = read_stream(spark, source, CASE_REPORTS, files_per_batch)
-    rows = stream.where(F.col("continent").isNotNull()).select(
-        "date", "location", "reported_at", "new_cases", to_count("new_deaths").alias("new_deaths")
-    )
+    country = F.col("continent").isNotNull().alias("country")
+    rows = stream.select("date", "location", "reported_at", "new_cases", to_count("new_deaths").alias("new_deaths"), country)
     current = current_panel_stream(rows, ["date", "location"])
     writer = current.writeStream.outputMode("update").foreachBatch(batch_appender(f"{out_dir}/daily_global_rows"))
     run(writer, f"{out_dir}/_checkpoints/daily_global")
     latest = read_latest_batches(spark, f"{out_dir}/daily_global_rows", ["date", "location"], DAILY_ROWS_DDL)
-    return latest.groupBy("date").agg(
+    return latest.where("country").groupBy("date").agg(
         F.sum("new_cases").alias("new_cases"),
         F.sum("new_deaths").alias("new_deaths"),
         F.count(F.lit(1)).alias("locations"),
@@ -90,8 +91,8 @@ def panel_vaccination_totals_stream(spark: SparkSession, tables_dir: str) -> Dat
 # Final results of the streams, as DuckDB queries over the whole table.
 DAILY_GLOBAL_SQL = """
 WITH latest AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) AS rn FROM case_reports
-  WHERE continent IS NOT NULL) WHERE rn = 1)
+  SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) AS rn FROM case_reports)
+  WHERE rn = 1)
 SELECT date, SUM(new_cases) AS new_cases,
        CAST(SUM(CASE WHEN regexp_full_match(new_deaths, '-?[0-9]+') THEN TRY_CAST(new_deaths AS BIGINT) END) AS BIGINT)
          AS new_deaths,

@@ -15,7 +15,7 @@ from quarry.llm.language import UNKNOWN, learn_profiles, predict_languages
 from quarry.llm.line_dedup import dedup_lines
 from quarry.llm.mixing import mix_sources
 from quarry.llm.simhash import near_duplicates
-from quarry.llm.tokens import decode_tokens, encode_texts, multilingual_ranks
+from quarry.llm.tokens import encode_texts, multilingual_ranks
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +44,8 @@ def with_mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text; ``round_trip`` says whether its tokens decode to the same text."""
-    ranks = multilingual_ranks()
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks)
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    decoded = decode_tokens(encoded.withColumn("digest", digest).drop("text"), ranks)
-    same = F.sha2("decoded", 256) == F.col("digest")
+    decoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), multilingual_ranks(), decode=True)
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "token_positions", same.alias("round_trip"))
 
 

@@ -206,27 +206,33 @@ def shared_pairs(spark: SparkSession, ranks_path: str):
     return spark.sparkContext.broadcast(BytePairs(read_ranks(ranks_path)))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", decode: bool = False) -> DataFrame:
     """Return ``docs`` with ``n_tokens``, ``token_ids`` and ``token_positions``.
 
     ``token_ids`` holds little-endian unsigned 32-bit integers, as training data is stored.
     ``token_positions`` holds the byte position of each token in the UTF-8 text in the same
     form, so that any run of tokens can be traced to its text and decoded in place.
 
+    With ``decode``, the tokens are decoded again in the same pass and ``decoded`` holds their
+    bytes, so that a job can prove that no text was damaged.
+
     Strings of special tokens are ordinary text. A null text is encoded like an empty one,
     to no tokens. Input columns with the names of the three new ones are replaced.
     """
     pairs = shared_pairs(docs.sparkSession, ranks_path)
     new = {"n_tokens": "long", "token_ids": "binary", "token_positions": "binary"}
+    new |= {"decoded": "binary"} if decode else {}
     docs = docs.drop(*new)
 
     def per_batch(batch: pa.RecordBatch) -> dict:
         ids = [pairs.value.encode(text or "") for text in batch.column(text_col).to_pylist()]
-        return dict(zip(batch.schema.names, batch.columns)) | {
+        again = [pairs.value.decode(x, pairs.value.positions(x)) for x in ids] if decode else []
+        columns = dict(zip(batch.schema.names, batch.columns)) | {
             "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
             "token_ids": pa.array(ids, pa.binary()),
             "token_positions": pa.array([pairs.value.positions(x).astype("<u4").tobytes() for x in ids], pa.binary()),
         }
+        return columns | ({"decoded": pa.array(again, pa.binary())} if decode else {})
 
     return map_arrays(docs, per_batch, with_columns(docs, new))
 
@@ -253,7 +259,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | Non
     """Token count and digests of the ids and of the decoded text of every document."""
     path = ranks_path or multilingual_ranks()
     texts = documents(spark, tables_dir).select("doc_id", "text")
-    decoded = decode_tokens(encode_texts(texts, path).drop("text"), path)
+    decoded = encode_texts(texts, path, decode=True)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -1,4 +1,4 @@
-"""Running totals, latest-row selection and previous-row lookup, planned to survive hot keys."""
+"""Latest-row selection and previous-row lookup, planned to survive hot keys."""
 
 from __future__ import annotations
 
@@ -9,36 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_total(df: DataFrame, value: str, by: list[str], order: str, name: str, null_safe: bool = False) -> DataFrame:
-    """Add ``name`` = SUM(``value``) per ``by`` over rows ordered by ``order``, RANGE frame.
-
-    Rows with equal ``order`` share one total; NULLs are skipped and a total over
-    only NULLs is NULL. The rows are first reduced to one partial sum per
-    (``by``, ``order``) with a map-side combine, so the window sorts one row per
-    key and step however many raw rows a key holds; the totals are then joined back
-    on the same keys the reduction already partitioned by.
-
-    With ``null_safe`` a NULL in ``by`` or ``order`` is a key like any other; without
-    it (keys known non-NULL) the join reuses the aggregation's partitioning.
-    """
-    keys = [*by, order]
-    steps = df.groupBy(*keys).agg(F.sum(value).alias("_step_sum"))
-    w = Window.partitionBy(*by).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = steps.select(*keys, F.sum("_step_sum").over(w).alias(name))
-    return _join_null_safe(df, totals, keys) if null_safe else df.join(totals, on=keys, how="left")
-
-
-def _join_null_safe(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    renamed = other
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    for k in keys:
-        e = df[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = e if cond is None else cond & e
-    return df.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple; other columns unchanged.
 

@@ -19,6 +19,7 @@ from quarry.operators import html as H
 from quarry.operators.partitioning import spread
 from quarry.operators.windows import with_previous
 from quarry.session import ensure_checkpoint_dir, new_output_dir
+from quarry.sources.current import CurrentTable
 from quarry.sources.sinks import save_table
 from quarry.sources.tables import load
 
@@ -212,8 +213,10 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def upsert_pages(current: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_pages(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of fetches into a current page table: later fetches replace, counts add up."""
+    if current is None:
+        return latest_pages(batch)
     order = F.struct("fetched_at", "page_id")
     row = F.struct("page_id", "url", "fetched_at", "html")
     both = current.unionByName(latest_pages(batch))
@@ -222,9 +225,10 @@ def upsert_pages(current: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def listing_latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "listing_latest_pages")
-    return save_table(latest_pages(load_pages(spark, tables_dir)), f"{out}/listing_pages_current")
+def listing_latest_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the fetches into the page table stored under ``out_dir`` (a new one by default) and return it."""
+    table = CurrentTable(spark, f"{out_dir or new_output_dir(spark, 'listing_latest_pages')}/listing_pages_current")
+    return table.merge(load_pages(spark, tables_dir), upsert_pages)
 
 
 def ok_cards(pages: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType, TimestampNTZType, VarcharType
 
 from quarry.functions import percentage, to_count
+from quarry.operators.joins import repeat_rows
 from quarry.operators.ranking import top_k_ranked
-from quarry.operators.windows import latest_per_key, running_total
+from quarry.operators.windows import latest_per_key
 from quarry.session import new_output_dir
 from quarry.sources.sinks import save_table, stage
 from quarry.sources.tables import load
@@ -243,25 +244,33 @@ SELECT * FROM r ORDER BY rank, location LIMIT 10
 # --------------------------------------------------------------------------- vaccination reports
 
 
-def matched_days(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Country case rows paired with vaccination rows of exactly the same location and date.
+def matched_days(cases: DataFrame, vaccinations: DataFrame, positive: bool = False) -> DataFrame:
+    """Country case rows paired with vaccination rows of the same location and date, with the running total.
 
     Every matching pair is a row, so copies on either side multiply; unmatched days vanish.
+    With ``positive``, only positive vaccinations are paired and counted.
+
+    The running total is taken over one row per day and figure, each weighted by the pairs it
+    stands for. Raw case rows therefore enter a single join, whose skewed keys Spark can split,
+    and copies of vaccination rows are counted before the shuffle and repeated at the end.
     """
     c = countries(cases).select("continent", "location", "date", "population")
-    v = vaccinations.select("location", "date", to_count("new_vaccinations").alias("new_vaccinations"))
-    return c.join(v, on=KEY, how="inner").select(
-        "continent", "location", "date", "population", "new_vaccinations"
+    v = vaccinations.select(*KEY, to_count("new_vaccinations").alias("new_vaccinations"))
+    if positive:
+        v = v.where(F.col("new_vaccinations") > 0)
+    figures = v.groupBy(*KEY, "new_vaccinations").agg(F.count(F.lit(1)).alias("_copies"))
+    case_rows = c.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_case_rows"))
+    so_far = Window.partitionBy("location").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(F.col("new_vaccinations") * F.col("_copies") * F.col("_case_rows")).over(so_far)
+    days = figures.join(case_rows, KEY).withColumn("running_vaccinations", total).drop("_case_rows")
+    return repeat_rows(c.join(days, KEY), "_copies").select(
+        "continent", "location", "date", "population", "new_vaccinations", "running_vaccinations"
     )
 
 
 def running_vaccinations(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Running total of vaccinations per country by date over matched days."""
-    pairs = matched_days(cases, vaccinations)
-    out = running_total(pairs, "new_vaccinations", ["location"], "date", "running_vaccinations")
-    return out.select(
-        "continent", "location", "date", "population", "new_vaccinations", "running_vaccinations"
-    ).orderBy("location", "date")
+    return matched_days(cases, vaccinations).orderBy("location", "date")
 
 
 def panel_running_vaccinations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,17 +302,8 @@ def vaccination_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame
 
     The filter runs before the total, so NULL, zero and negative days neither show nor count.
     """
-    pairs = matched_days(cases, vaccinations).where(F.col("new_vaccinations") > 0)
-    out = running_total(pairs, "new_vaccinations", ["location"], "date", "running_vaccinations")
-    return out.select(
-        "continent",
-        "location",
-        "date",
-        "population",
-        "new_vaccinations",
-        "running_vaccinations",
-        percentage("running_vaccinations", "population").alias("vaccination_pct"),
-    )
+    days = matched_days(cases, vaccinations, positive=True)
+    return days.withColumn("vaccination_pct", percentage("running_vaccinations", "population"))
 
 
 def panel_vaccination_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,11 +335,7 @@ STAGING_SCHEMA = StructType(
 
 def coverage_staged(cases: DataFrame, vaccinations: DataFrame, path: str, name: str = "percent_population_vaccinated") -> DataFrame:
     """Running vaccinations on all matched days, stored with declared types and read back with the share."""
-    pairs = matched_days(cases, vaccinations)
-    rows = running_total(pairs, "new_vaccinations", ["location"], "date", "running_vaccinations").select(
-        "continent", "location", "date", "population", "new_vaccinations", "running_vaccinations"
-    )
-    staged = stage(rows, name, STAGING_SCHEMA, path)
+    staged = stage(matched_days(cases, vaccinations), name, STAGING_SCHEMA, path)
     return staged.withColumn("vaccination_pct", percentage("running_vaccinations", "population"))
 
 

@@ -16,6 +16,7 @@ from quarry.functions import INTEGER_TEXT, percentage, to_count
 from quarry.plans.panel import KEY, countries, latest_reports, load_cases, load_vaccinations, regions
 from quarry.operators.windows import latest_per_key
 from quarry.session import new_output_dir
+from quarry.sources.current import CurrentTable
 from quarry.sources.sinks import save_table
 
 CASE_COUNT_COLUMNS = ("total_deaths", "new_deaths")
@@ -191,13 +192,18 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame, keys: list[str],
     return latest_per_key(rows, keys, order)
 
 
+def merge_reports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge case reports into the current panel; the latest published revision of a day wins."""
+    return upsert_latest(current, batch, KEY, ["reported_at"])
+
+
 def latest_revision(cases: DataFrame, out_dir: str) -> DataFrame:
-    """Write the current case panel, one row per (location, date), and return it."""
-    return save_table(latest_reports(cases), f"{out_dir}/case_panel_current")
+    """Merge ``cases`` into the case panel stored under ``out_dir``, one row per (location, date), and return the panel."""
+    return CurrentTable(cases.sparkSession, f"{out_dir}/case_panel_current").merge(cases, merge_reports)
 
 
-def panel_latest_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_revision(load_cases(spark, tables_dir), new_output_dir(spark, "panel_latest"))
+def panel_latest_revision(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return latest_revision(load_cases(spark, tables_dir), out_dir or new_output_dir(spark, "panel_latest"))
 
 
 LATEST_REVISION_SQL = """
@@ -217,7 +223,7 @@ WITH latest AS (
 def unmatched_vaccination_days(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Vaccination (location, date) keys with no case report of exactly that key, with their row counts."""
     per_key = vaccinations.groupBy(*KEY).agg(F.count(F.lit(1)).alias("vaccination_rows"))
-    return per_key.join(cases.select(*KEY), on=KEY, how="left_anti")
+    return per_key.join(cases.select(*KEY).distinct(), on=KEY, how="left_anti")
 
 
 def panel_unmatched_vaccination_days(spark: SparkSession, tables_dir: str) -> DataFrame:

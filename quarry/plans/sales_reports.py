@@ -15,6 +15,7 @@ from quarry.operators.joins import join_lookup
 from quarry.operators.quotas import quota_tables, unpivot
 from quarry.operators.ranking import top_k_ranked
 from quarry.plans.sales import (
+    clean_sales,
     STEP1_SQL,
     clean_sql,
     cleaned_rows,
@@ -217,8 +218,10 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
 
 
 def sales_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "sales_dropped")
-    return save_table(dropped_rows(load_sales(spark, tables_dir)), f"{out}/dropped_rows")
+    """Clean the export and store the rows that are lost on the way beside the cleaned table; return those."""
+    raw, out = load_sales(spark, tables_dir), new_output_dir(spark, "sales_clean")
+    clean_sales(raw, out)
+    return save_table(dropped_rows(raw), f"{out}/dropped_rows")
 
 
 DROPPED_ROWS_SQL = f"""

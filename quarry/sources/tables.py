@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw tables and readers that apply them.
+"""Declared schemas of the raw tables and readers that apply them.
 
 Every job reads its input with the schema declared here instead of inferring it,
 so a file with a drifted column type fails at the scan rather than deep in a job.
@@ -66,11 +66,20 @@ LISTING_PAGES = _schema(
     ("html", StringType()),
 )
 
+TILL_LINES = _schema(
+    ("line_id", LongType()),
+    ("receipt_id", LongType()),
+    ("transaction_id", StringType()),
+    ("scanned_at", TimestampNTZType()),
+    ("amount", DoubleType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "case_reports": CASE_REPORTS,
     "vaccination_reports": VACCINATION_REPORTS,
     "cafe_transactions": CAFE_TRANSACTIONS,
     "listing_pages": LISTING_PAGES,
+    "till_lines": TILL_LINES,
 }
 
 

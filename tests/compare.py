@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("case_reports", "vaccination_reports", "cafe_transactions", "listing_pages")
+TABLES = ("case_reports", "vaccination_reports", "cafe_transactions", "listing_pages", "till_lines")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -9,6 +9,7 @@ import datetime as dt
 
 from quarry.operators import html as H
 from quarry.plans import listing as L
+from quarry.sources.current import CurrentTable
 from quarry.sources.tables import LISTING_PAGES
 
 CARD = """<article class="product_pod">
@@ -194,3 +195,17 @@ def test_selectors_may_start_at_the_document():
         assert texts(html, "html body p") == ["a"]
         assert texts(html, "head title") == ["t"]
         assert texts(html, "body title") == texts(html, "head p") == []
+
+
+def test_later_fetches_merge_into_the_stored_pages(spark, tmp_path):
+    # Made-up fetches for the test: the second delivery holds an older and a newer copy of one page, and a failed fetch.
+    table = CurrentTable(spark, str(tmp_path / "pages"))
+    first = [(1, "/a", dt.datetime(2024, 1, 5), 200, "<p>one"), (2, "/b", dt.datetime(2024, 1, 5), 200, "<p>b")]
+    second = [
+        (3, "/a", dt.datetime(2024, 1, 1), 200, "<p>old"),
+        (4, "/a", dt.datetime(2024, 1, 9), 200, "<p>new"),
+        (5, "/b", dt.datetime(2024, 1, 9), 404, "<p>lost"),
+    ]
+    for rows in (first, second):
+        table.merge(spark.createDataFrame(rows, LISTING_PAGES), L.upsert_pages)
+    assert sorted((r.url, r.html, r.fetches) for r in table.read().collect()) == [("/a", "<p>new", 3), ("/b", "<p>b", 1)]

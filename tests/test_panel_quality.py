@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import panel_quality as pq
+from quarry.sources.current import CurrentTable
 from quarry.sources.tables import CASE_REPORTS
 from tests.compare import assert_matches_sql, duck_rows
 
@@ -72,3 +73,29 @@ def test_upsert_latest_is_split_invariant(spark):
     merged = pq.upsert_latest(first, df.where(F.col("total_cases") < 2), ["location", "date"], ["reported_at"])
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, merged.collect()))
     assert {r["total_cases"] for r in whole.collect()} == {2.0, 4.0}
+
+
+def test_later_batches_merge_into_the_stored_panel(spark, tmp_path):
+    # Made-up reports for the test: the second delivery revises one day, repeats another and adds a third.
+    def report(day: int, cases: float, published: int) -> tuple:
+        return ("X1", "C", "Alba", dt.date(2021, 1, day), 10.0, cases, cases, "1", "1", dt.datetime(2021, 2, published))
+
+    first = [report(1, 1.0, 1), report(2, 2.0, 5)]
+    second = [report(1, 7.0, 3), report(2, 9.0, 4), report(3, 3.0, 3)]
+    for rows in (first, second):
+        got = pq.latest_revision(spark.createDataFrame(rows, CASE_REPORTS), str(tmp_path))
+    stored = CurrentTable(spark, f"{tmp_path}/case_panel_current").read()
+    for table in (got, stored):
+        assert sorted((r.date.day, r.new_cases) for r in table.collect()) == [(1, 7.0), (2, 2.0), (3, 3.0)]
+
+
+def test_a_repeated_batch_starts_from_the_version_before_it(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path / "counts"))
+
+    def add(current, batch):
+        rows = batch if current is None else current.unionByName(batch)
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for number in (0, 1, 1, 2, 3):
+        table.merge(spark.createDataFrame([("a", 1)], "k string, n long"), add, number)
+    assert [tuple(r) for r in table.read().collect()] == [("a", 4)]

@@ -1,171 +1,60 @@
 """Table-wide row numbering and interval lookup without a single-partition window.
 
 ``ROW_NUMBER() OVER (ORDER BY k)`` with no partition makes Spark move every row
-into one task. Here rows are split into key-range buckets whose boundaries are
-fixed literals taken from a bounded sample; each bucket is numbered by a window
-partitioned by bucket, and a small prefix-sum of the bucket sizes turns local
-numbers into global ones. Because the boundaries are literals, recomputing a
-lost partition gives the same numbers.
+into one task. Here rows are range-partitioned and stored in order; counts per
+partition then turn positions within partitions into table-wide ones.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_BUCKET = 64
-MAX_BUCKETS = 1024
-MAX_LITERAL_INTERVALS = 4096
-
-
-def _search_tree(key: Column, bounds: list, leaves: list[Column]) -> Column:
-    """``leaves[i]`` for the i with ``bounds[i-1] <= key < bounds[i]``, as a balanced CASE tree.
-
-    Evaluating it takes log2(len(leaves)) comparisons per row, all JVM-side.
-    """
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return leaves[lo]
-        mid = (lo + hi + 1) // 2
-        return F.when(key < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+from quarry.session import ensure_checkpoint_dir
 
-    return build(0, len(bounds))
+#: ``monotonically_increasing_id`` keeps the partition above this many bits of row position.
+POSITION_BITS = 33
 
 
-def _plan_buckets(df: DataFrame, order: str, rows: int, rows_per_bucket: int, seed: int) -> tuple[list, dict, int]:
-    """Key-range boundaries and hot keys, from a sample of at most ``2 * SAMPLE_PER_BUCKET`` keys per bucket.
+def running_counts(df: DataFrame, order: str, counted: dict[str, Column], partitions: int | None = None) -> DataFrame:
+    """Add, per name in ``counted``, how many rows up to this one in ``order`` order meet the condition.
 
-    Boundaries are quantiles of the sampled keys counted with their repeats, so buckets
-    hold similar numbers of rows. A key (NULL included) seen more often than a bucket's
-    share of the sample is hot: it becomes a boundary and maps to the number of
-    sub-buckets its rows need. The driver holds a bounded number of keys whatever the
-    table size.
+    Rows equal in ``order`` follow each other in arbitrary order. They are spread by a random
+    second key, so a key that holds most of the table fills several partitions. The ordered
+    rows are checkpointed: every later count reads the same order, after failures too.
     """
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
-    if buckets == 1:
-        return [], {}, 1
-    want = buckets * SAMPLE_PER_BUCKET
-    fraction = min(1.0, 2.0 * want / rows)
-    picked = [r[0] for r in df.select(order).sample(False, fraction, seed).limit(2 * want).collect()]
-    if not picked:
-        return [], {}, 1
-    seen: dict = {}
-    for k in picked:
-        seen[k] = seen.get(k, 0) + 1
-    share = len(picked) / buckets
-    hot = {k: math.ceil(c / share) for k, c in seen.items() if c > share}
-    ranked = sorted(k for k in picked if k is not None)
-    bounds = {ranked[(i * len(ranked)) // buckets] for i in range(1, buckets)} if ranked else set()
-    bounds |= {k for k in hot if k is not None}
-    return sorted(bounds), hot, len(bounds) + 1
-
-
-def global_row_number(
-    df: DataFrame, order: str, name: str = "rn", rows_per_bucket: int = 2_000_000, rows: int | None = None
-) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` order over the whole table.
-
-    Ties in ``order`` are numbered in an arbitrary order. ``rows`` (the row count, if
-    the caller knows it) saves one job. Up to ``rows_per_bucket`` rows are numbered in
-    one bucket; a larger input is first read by two small jobs (key sample, bucket
-    sizes), so a costly input should be checkpointed or stored first.
-
-    A hot key is split over sub-buckets by a hash of the whole row. Its whole-row
-    copies are first counted map-side, then cut into chunks of at most
-    ``rows_per_bucket`` rows, so no task numbers more than about a bucket of a hot
-    key, even when one key or one group of copies holds most of the table.
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(order).asc_nulls_first(), F.col("_tie")]
+    tied = df.withColumn("_tie", F.rand(17))
+    ranged = tied.repartitionByRange(partitions, *keys) if partitions else tied.repartitionByRange(*keys)
+    placed = ranged.sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
+    placed = placed.withColumn("_part", F.shiftright("_at", POSITION_BITS)).drop("_tie").checkpoint()
+
+    # One row per partition: small enough for a window over all of them.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(*[F.count_if(c).alias(f"_{name}") for name, c in counted.items()])
+    offsets = sizes.select("_part", *[F.coalesce(F.sum(f"_{n}").over(before), F.lit(0)).alias(f"_{n}") for n in counted])
+    so_far = Window.partitionBy("_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = placed.withColumns({name: F.count_if(c).over(so_far) for name, c in counted.items()})
+    joined = within.join(F.broadcast(offsets), "_part")
+    return joined.select(*df.columns, *[(F.col(n) + F.col(f"_{n}")).alias(n) for n in counted])
+
+
+def global_row_number(df: DataFrame, order: str, name: str = "rn", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` order over the whole table; ties in arbitrary order."""
+    return running_counts(df, order, {name: F.lit(True)}, partitions)
+
+
+def interval_join(rows: DataFrame, number: Column, intervals: DataFrame, width: int) -> DataFrame:
+    """Attach the row of ``intervals`` whose ``(lo, hi]`` holds ``number``; NULLs if there is none.
+
+    Numbers and intervals meet in blocks of ``width`` numbers. With the average length of the
+    (disjoint) intervals as width, all comparisons together are at most twice the numbers they
+    cover, however many intervals there are and however uneven they are.
     """
-    if rows is None:
-        rows = df.count()
-    if rows == 0:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    bounds, hot, n = _plan_buckets(df, order, rows, rows_per_bucket, seed=17)
-    key = F.col(order)
-    cols = df.columns
-    # Segments in key order: bucket i is [lower_i, bounds[i]); a hot lower bound
-    # (NULL for bucket 0) gets its own segments ahead of the rest of the bucket.
-    lowers = [None, *bounds]
-    subs = [hot.get(lo, 0) for lo in lowers]
-    base, acc = [], 0
-    for s in subs:
-        base.append(acc)
-        acc += s + 1
-    segments = acc
-
-    def bucket_of(leaves: list[Column]) -> Column:
-        if n == 1:
-            return leaves[0]
-        return F.when(key.isNull(), leaves[0]).otherwise(_search_tree(key, bounds, leaves))
-
-    rest = bucket_of([F.lit(base[i] + subs[i]) for i in range(n)])
-    if not hot:
-        numbered, weighted = df.withColumn("_seg", rest), False
-    else:
-        is_hot = key.isNull() if None in hot else F.lit(False)
-        plain_hot = [k for k in hot if k is not None]
-        if plain_hot:
-            is_hot = is_hot | key.isin(*plain_hot)
-        cold = df.where(~is_hot).withColumns({"_seg": rest, "_w": F.lit(1).cast("bigint")})
-        copies = df.where(is_hot).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        chunk = F.lit(rows_per_bucket).cast("bigint")
-        chunks = copies.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk))))
-        # A hot row always falls in the bucket its key opens, whose sub-buckets it shares by hash.
-        spread = F.xxhash64(*cols, F.col("_chunk"))
-        sub_leaves = [(F.lit(base[i]) + F.pmod(spread, F.lit(max(subs[i], 1)))).cast("int") for i in range(n)]
-        hot_rows = chunks.withColumns(
-            {
-                "_seg": bucket_of(sub_leaves),
-                "_w": F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk),
-            }
-        ).drop("_copies", "_chunk")
-        numbered, weighted = cold.unionByName(hot_rows), True
-    if segments == 1:
-        offset = F.lit(0).cast("bigint")
-    else:
-        size = F.sum("_w") if weighted else F.count(F.lit(1))
-        sizes = dict(numbered.groupBy("_seg").agg(size).collect())
-        offsets, acc = [], 0
-        for b in range(segments):
-            offsets.append(acc)
-            acc += sizes.get(b, 0)
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_seg") + 1)
-    w = Window.partitionBy("_seg").orderBy(key.asc_nulls_first())
-    if not weighted:
-        return numbered.withColumn(name, offset + F.row_number().over(w)).drop("_seg")
-    upto = F.sum("_w").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    first = offset + upto - F.col("_w") + 1
-    spans = numbered.withColumn("_first", first)
-    out = spans.withColumn(name, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_w") - 1)))
-    return out.select(*cols, name)
-
-
-def interval_value(rn: Column, uppers: list[int], values: list, default=None) -> Column:
-    """The value of the first interval with ``rn <= upper``; intervals are ``(upper[i-1], upper[i]]``.
-
-    ``uppers`` must be ascending. Past the last upper bound ``default`` applies.
-    """
-    if not uppers:
-        return F.lit(default)
-    # Leaf i serves lo < rn <= uppers[i]; a key equal to an upper bound stays in its interval.
-    bounds = [u + 1 for u in uppers]
-    leaves = [F.lit(v) for v in values] + [F.lit(default)]
-    return _search_tree(rn, bounds, leaves)
-
-
-def interval_join(rows: DataFrame, rn: str, intervals: DataFrame, block: int = 1_000_000) -> DataFrame:
-    """Attach the interval ``(lo, hi]`` of ``intervals`` containing ``rows[rn]``, for interval tables too big to inline.
-
-    Each interval is exploded into the fixed-size blocks of numbers it touches, and
-    rows join it on their block: an equi-join whose extra rows number at most the
-    intervals plus total span / ``block``, with no broadcast and no cross join.
-    """
-    first = F.floor((F.col("lo")) / block)
-    last = F.floor((F.col("hi") - 1) / block)
-    blocks = intervals.where(F.col("hi") > F.col("lo")).withColumn("_block", F.explode(F.sequence(first, last)))
-    keyed = rows.withColumn("_block", F.floor((F.col(rn) - 1) / block))
-    joined = keyed.join(blocks, on="_block", how="left")
-    return joined.where(F.col("lo").isNull() | ((F.col(rn) > F.col("lo")) & (F.col(rn) <= F.col("hi")))).drop("_block")
-
+    block = F.explode(F.sequence(F.floor(F.col("lo") / width), F.floor((F.col("hi") - 1) / width)))
+    blocks = intervals.where("hi > lo").withColumn("_block", block)
+    keyed = rows.withColumns({"_number": number, "_number_block": F.floor((number - 1) / width)})
+    inside = (F.col("_number") > F.col("lo")) & (F.col("_number") <= F.col("hi"))
+    joined = keyed.join(blocks, (F.col("_number_block") == F.col("_block")) & inside, "left")
+    return joined.drop("_number", "_number_block", "_block", "lo", "hi")

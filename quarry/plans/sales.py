@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import day_in_year, nullify_sentinels, parse_day
 from quarry.operators.joins import join_lookup
-from quarry.operators.numbering import MAX_LITERAL_INTERVALS
-from quarry.operators.quotas import cutoff_fill, fill_by_cutoffs, fill_gaps_in_sequence, interval_fill, quota_tables
+from quarry.operators.quotas import fill_by_cutoffs, fill_by_quotas, quota_tables
 from quarry.session import ensure_checkpoint_dir, new_output_dir
 from quarry.sources.sinks import remove_own, save_table
 from quarry.sources.tables import load
@@ -47,6 +46,9 @@ OUTPUT_COLUMNS = [
 FIXED_LOCATION_CUTOFFS = ([1979], ["Takeaway"], "In-store")
 FIXED_PAYMENT_CUTOFFS = ([1063, 2119], ["Digital Wallet", "Credit Card"], "Cash")
 
+# Columns filled in proportion to the observed shares.
+FILLED = ["payment_method", "location"]
+
 DATE_YEAR = 2023
 DATE_SEED = 42
 
@@ -147,43 +149,11 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _proportional_fills(step3: DataFrame) -> DataFrame:
-    """Step 4: fill payment method, then location, in proportion to the observed shares.
-
-    Both quota tables come from one scan of the stored step-3 rows (the payment fill
-    leaves locations alone, so the location shares are the same before and after it).
-    """
-    return fill_from_quotas(step3, quota_tables(step3, ["payment_method", "location"]))
-
-
-def fill_from_quotas(step3: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Fill payment method, then location, by the quota rows of each (see ``operators.quotas``).
-
-    Both fills run in one pass: only rows missing a value are numbered, and the
-    payment-filled rows are never written out before the location fill. Up to
-    ``MAX_LITERAL_INTERVALS`` quotas of a column are inlined as literals; more are
-    range-joined by blocks.
-    """
-    quotas = _checkpoint(quotas.where(F.col("filled") > 0))
-    fills = []
-    for column in ("payment_method", "location"):
-        table = quotas.where(F.col("column_name") == column)
-        mine = table.orderBy("hi").select("value", "hi", "m").limit(MAX_LITERAL_INTERVALS + 1).collect()
-        if not mine:
-            continue
-        m = mine[0]["m"]
-        if len(mine) > MAX_LITERAL_INTERVALS:
-            fills.append((column, interval_fill(column, "transaction_id", table, m)))
-        else:
-            uppers, values = [r["hi"] for r in mine], [r["value"] for r in mine]
-            fills.append((column, cutoff_fill(column, "transaction_id", uppers, values, None, m)))
-    return fill_gaps_in_sequence(step3, fills)
-
-
 def _filled_proportionally(raw: DataFrame, scratch: str) -> DataFrame:
     step2 = fill_item_and_price(sentinel_rows(raw))
     step3 = _store(fill_quantity_and_total(step2), f"{scratch}/step3")
-    return _proportional_fills(step3)
+    quotas = _store(quota_tables(step3, FILLED), f"{scratch}/quotas")
+    return fill_by_quotas(step3, FILLED, "transaction_id", quotas)
 
 
 def _finish(filled: DataFrame, out_dir: str, seed: int) -> DataFrame:

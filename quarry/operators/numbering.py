@@ -10,25 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import ensure_checkpoint_dir
+from quarry.sources.sinks import save_table
 
 #: ``monotonically_increasing_id`` keeps the partition above this many bits of row position.
 POSITION_BITS = 33
 
 
-def running_counts(df: DataFrame, order: str, counted: dict[str, Column], partitions: int | None = None) -> DataFrame:
+def running_counts(
+    df: DataFrame, order: str, counted: dict[str, Column], path: str, partitions: int | None = None
+) -> DataFrame:
     """Add, per name in ``counted``, how many rows up to this one in ``order`` order meet the condition.
 
     Rows equal in ``order`` follow each other in arbitrary order. They are spread by a random
     second key, so a key that holds most of the table fills several partitions. The ordered
-    rows are checkpointed: every later count reads the same order, after failures too.
+    rows are stored at ``path``: every later count reads the same order, after failures too.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(order).asc_nulls_first(), F.col("_tie")]
     tied = df.withColumn("_tie", F.rand(17))
     ranged = tied.repartitionByRange(partitions, *keys) if partitions else tied.repartitionByRange(*keys)
     placed = ranged.sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
-    placed = placed.withColumn("_part", F.shiftright("_at", POSITION_BITS)).drop("_tie").checkpoint()
+    placed = placed.withColumn("_part", F.shiftright("_at", POSITION_BITS)).drop("_tie")
+    placed = save_table(placed, path)
 
     # One row per partition: small enough for a window over all of them.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,9 +42,12 @@ def running_counts(df: DataFrame, order: str, counted: dict[str, Column], partit
     return joined.select(*df.columns, *[(F.col(n) + F.col(f"_{n}")).alias(n) for n in counted])
 
 
-def global_row_number(df: DataFrame, order: str, name: str = "rn", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` order over the whole table; ties in arbitrary order."""
-    return running_counts(df, order, {name: F.lit(True)}, partitions)
+def global_row_number(df: DataFrame, order: str, path: str, name: str = "rn", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` order over the whole table.
+
+    Ties are in arbitrary order. The ordered rows are stored at ``path``.
+    """
+    return running_counts(df, order, {name: F.lit(True)}, path, partitions)
 
 
 def interval_join(rows: DataFrame, number: Column, intervals: DataFrame, width: int) -> DataFrame:

@@ -153,7 +153,7 @@ def _filled_proportionally(raw: DataFrame, scratch: str) -> DataFrame:
     step2 = fill_item_and_price(sentinel_rows(raw))
     step3 = _store(fill_quantity_and_total(step2), f"{scratch}/step3")
     quotas = _store(quota_tables(step3, FILLED), f"{scratch}/quotas")
-    return fill_by_quotas(step3, FILLED, "transaction_id", quotas)
+    return fill_by_quotas(step3, FILLED, "transaction_id", quotas, f"{scratch}/gaps")
 
 
 def _finish(filled: DataFrame, out_dir: str, seed: int) -> DataFrame:
@@ -186,9 +186,9 @@ def clean_sales_fixed(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> Da
     """Clean the export exactly as first written: literal cut-offs, location numbered before the drop."""
     scratch = f"{out_dir}/_work"
     step2 = _store(fill_item_and_price(sentinel_rows(raw)), f"{scratch}/step2")
-    located = fill_by_cutoffs(step2, "location", "transaction_id", *FIXED_LOCATION_CUTOFFS)
+    located = fill_by_cutoffs(step2, "location", "transaction_id", f"{scratch}/no_location", *FIXED_LOCATION_CUTOFFS)
     step3 = _store(fill_quantity_and_total(located), f"{scratch}/step3")
-    filled = fill_by_cutoffs(step3, "payment_method", "transaction_id", *FIXED_PAYMENT_CUTOFFS)
+    filled = fill_by_cutoffs(step3, "payment_method", "transaction_id", f"{scratch}/no_payment", *FIXED_PAYMENT_CUTOFFS)
     stored = _finish(filled, out_dir, seed)
     remove_own(raw.sparkSession, scratch)
     return stored

@@ -20,10 +20,10 @@ def test_clean_matches_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
-def test_global_row_number_across_many_partitions(spark):
+def test_global_row_number_across_many_partitions(spark, tmp_path):
     ids = [f"K{i:05d}" for i in range(0, 3000, 3)] + [f"K{i:05d}" for i in range(1, 3000, 7)]
     df = spark.createDataFrame([(k,) for k in ids], "k string").repartition(7)
-    out = global_row_number(df, "k", "rn", partitions=30).collect()
+    out = global_row_number(df, "k", str(tmp_path / "ordered"), "rn", partitions=30).collect()
     assert sorted(r["rn"] for r in out) == list(range(1, len(ids) + 1))
     by_rn = [r["k"] for r in sorted(out, key=lambda r: r["rn"])]
     assert by_rn == sorted(ids)
@@ -52,25 +52,24 @@ def test_clean_keeps_known_values(spark, sf0001):
     assert cleaned.where(F.col("transaction_date") > F.lit("2023-12-31").cast("date")).count() == 0
 
 
-def test_global_row_number_with_hot_keys_and_copies(spark):
+def test_global_row_number_with_hot_keys_and_copies(spark, tmp_path):
     # One key holds 40% of the rows (half of them whole-row copies), NULL keys another 20%.
     rows = [(f"K{i:05d}", i % 3) for i in range(400)]
     rows += [("K00100", i % 5) for i in range(200)] + [("K00100", 9)] * 200
     rows += [(None, i % 4) for i in range(200)]
     df = spark.createDataFrame(rows, "k string, v int").repartition(5)
-    out = global_row_number(df, "k", "rn", partitions=20).collect()
+    out = global_row_number(df, "k", str(tmp_path / "ordered"), "rn", partitions=20).collect()
     assert sorted(r["rn"] for r in out) == list(range(1, len(rows) + 1))
     assert sorted((r["k"] or "", r["v"]) for r in out) == sorted((k or "", v) for k, v in rows)
     by_rn = [r["k"] for r in sorted(out, key=lambda r: r["rn"])]
     assert by_rn == [None] * 200 + sorted(k for k, _ in rows if k is not None)
 
 
-def test_quotas_of_thousands_of_values_are_met_exactly(spark):
+def test_quotas_of_thousands_of_values_are_met_exactly(spark, tmp_path):
     # Made-up values for the test: 6000 rare ones and a frequent one, with as many gaps as known rows.
     known = [(i, f"v{i:04d}") for i in range(6000)] + [(i, "often") for i in range(6000, 9000)]
     df = spark.createDataFrame(known + [(i, None) for i in range(9000, 18000)], "id int, v string").repartition(6)
-    path = tempfile.mkdtemp(prefix="quarry-quotas-") + "/quotas"
-    quotas = save_table(quota_tables(df, ["v"]), path)
-    counts = dict(fill_by_quotas(df, ["v"], "id", quotas).groupBy("v").count().collect())
+    quotas = save_table(quota_tables(df, ["v"]), str(tmp_path / "quotas"))
+    counts = dict(fill_by_quotas(df, ["v"], "id", quotas, str(tmp_path / "gaps")).groupBy("v").count().collect())
     assert counts.pop("often") == 6000
     assert len(counts) == 6000 and set(counts.values()) == {2}

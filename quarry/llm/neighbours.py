@@ -3,8 +3,9 @@
 The index is a set of lists, each around a centroid. Centroids come from a sample that is
 halved again and again, so lists are of similar length. A vector near a boundary goes to
 several lists. All centroids fit in memory and form a graph in which each is linked to its
-neighbours; walking the graph finds the lists near a vector. A query reads the lists whose
-centroids are not much farther than the nearest one.
+neighbours; walking the graph finds the lists a vector belongs to. A query is compared with
+all centroids and reads the nearest lists. The more lists there are, the more of them hold
+true neighbours, so the number of lists read grows with the number of lists.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from quarry.sources.tables import load
 MAX_SAMPLE = 50_000
 #: Vectors of a list before boundary vectors are added, and vectors compared in one group at most about.
 LIST_SIZE, GROUP_SIZE = 400, 8_000
-#: A vector joins up to ``COPIES`` lists, and a query reads lists, whose centroids lie within these ratios of the nearest distance.
-COPIES, COPY_RATIO, QUERY_RATIO = 4, 1.05, 1.25
+#: A vector joins up to ``COPIES`` lists whose centroids lie within this ratio of the nearest distance.
+COPIES, COPY_RATIO = 4, 1.05
+#: A query reads ``READ_LEAST`` lists, or ``READ_FACTOR`` times the number of lists to the power ``READ_POWER`` if that is more.
+#: For vectors spread evenly in 64 dimensions, the hardest to search, the lists needed for one recall grow with about this power.
+READ_LEAST, READ_FACTOR, READ_POWER = 48, 1.5, 2 / 3
 #: Centroids kept while walking the graph, links of each, and centroids extended at a time.
 BEAM, LINKS, AT_ONCE = 48, 12, 6
 #: Vectors looked up in the graph, or compared with a group, at a time.
@@ -68,6 +72,10 @@ class CentroidGraph:
         fill = lambda blocks, value: np.vstack([np.pad(b, ((0, 0), (0, width - b.shape[1])), constant_values=value) for b in blocks])
         return fill(near, -1), fill(far, np.inf)
 
+    def closest(self, x: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` nearest of all centroids for each row, in any order."""
+        return np.argpartition(self.squares - 2 * x @ self.points.T, count - 1, axis=1)[:, :count]
+
     def walk(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n, own = len(x), np.einsum("ij,ij->i", x, x)[:, None]
 
@@ -98,6 +106,11 @@ class CentroidGraph:
         return np.where(np.isfinite(far), ids, -1), np.sqrt(np.maximum(far, 0))
 
 
+def lists_read(lists: int) -> int:
+    """How many of ``lists`` lists a query reads."""
+    return min(lists, max(READ_LEAST, round(READ_FACTOR * lists**READ_POWER)))
+
+
 def usable(vector: Column) -> Column:
     """True for vectors that have a direction: no null or non-finite component, and not all zero."""
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -149,16 +162,12 @@ def nearest_vectors(
 
     postings = work.store(map_arrays(distinct, to_lists, "list long, ids array<long>, v array<float>"), "postings")
     sizes = postings.groupBy("list").count().withColumn("parts", F.ceil(F.col("count") / GROUP_SIZE).cast("int"))
-    lengths = np.zeros(len(graph.value.points), np.int64)
-    for name, count, _ in sizes.collect():
-        lengths[name] = count
+    count = lists_read(len(graph.value.points))
 
     def to_queries(batch: pa.RecordBatch) -> dict:
-        near, far = graph.value.nearest(lifted(matrix(batch.column("v")), longest))
-        held = np.where(near >= 0, lengths[near], 0)
-        short = np.cumsum(held, axis=1) - held < LIST_SIZE  # lists are read until they hold enough vectors
-        row, column = np.nonzero((near >= 0) & ((far <= far[:, :1] * QUERY_RATIO) | short))
-        return {"list": near[row, column], "first": batch.column("first").take(row), "v": batch.column("v").take(row)}
+        near = graph.value.closest(lifted(matrix(batch.column("v")), longest), count)
+        row = np.repeat(np.arange(len(near)), count)
+        return {"list": near.ravel(), "first": batch.column("first").take(row), "v": batch.column("v").take(row)}
 
     readers = map_arrays(distinct.join(asked.select("first").distinct(), "first", "left_semi"), to_queries, "list long, first long, v array<float>")
     parts = sizes.select("list", "parts")

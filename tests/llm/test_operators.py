@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -159,6 +160,20 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert set(got) == set(range(0, 1500, 20)) and found >= 0.9 * 20 * len(got)
 
 
+def test_neighbours_are_found_among_very_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 100)
+    base = np.random.default_rng(4).normal(size=(30_000, 64)).astype(np.float32)
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(base)), "embedding": list(base)}))
+    got = defaultdict(set)
+    for r in neighbours.nearest_vectors(vectors, vectors.vec_id % 500 == 0).collect():
+        got[r.query_id].add(r.vec_id)
+    scores = base[::500] @ base.T
+    scores[np.arange(60), np.arange(60) * 500] = -np.inf
+    found = sum(len(got[i * 500] & set(np.argsort(-row)[:20].tolist())) for i, row in enumerate(scores))
+    assert found >= 0.9 * 20 * 60
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the stone of the river and that tree with the other", "de": "der Stein und die Eiche mit dem Fluss und nicht"}
     rows = [(i, " ".join((said[("en", "de")[i % 3]] if i % 3 < 2 else said["en"]).split()[i % 4 :])) for i in range(40)]

@@ -18,6 +18,11 @@ from quarry.llm.simhash import near_duplicates
 from quarry.llm.tokens import encode_texts, multilingual_ranks
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of its own for each row, and store the rows so that it stays the same."""
+    return Workspace(spark, "keyed").store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language; profiles are learned from the documents that name theirs."""
     predicted = predict_languages(docs, learn_profiles(docs))
@@ -37,8 +42,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def with_mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    rows = with_row_key(spark, docs)
+    copies = mix_sources(rows, carried=["_row"]).where("copies > 0").select("_row", "copies")
+    repeated = rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
 
 

@@ -112,9 +112,12 @@ def mix_sources(
     weights: Sequence[float] = (5, 2, 1),
     max_repeats: int = 3,
     seed: int = 7,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Return ``id_col``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` of every row.
 
+    The columns named in ``carried`` follow unchanged, such as a key that tells repeated rows apart.
+
     ``size`` counts the words of the text and ``copies`` says how often the mix takes the
     document, from 0 to ``max_repeats``; ``taken`` is their product. See ``source_targets``
     for the share of a source. Choices depend only on the rows and ``seed``, not on how
@@ -126,7 +129,7 @@ def mix_sources(
     """
     spark, work = docs.sparkSession, Workspace(docs.sparkSession, "mix")
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"))
+    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), *carried)
     sized = work.store(sized, "sizes")
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = work.store(source_targets(by_source, weights, max_repeats), "targets")
@@ -157,7 +160,7 @@ def mix_sources(
     copies = F.col("copies") + F.col("part").cast("long")
     return work.finish(
         result.select(
-            F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+            F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *carried
         )
     )
 

@@ -1,6 +1,9 @@
 """The corpus pipeline keeps clean documents and turns them into tokens that decode to their text."""
 
+from collections import Counter
+
 import corpus_pipeline
+from quarry.llm.mixing import mix_sources
 from tests.llm.rows import documents, texts
 
 
@@ -19,3 +22,14 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in kept.values())
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert tokens and all(r.round_trip for r in tokens)
+
+
+def test_mix_takes_each_row_as_often_as_decided(spark):
+    # Made-up documents: some without an id, and one row that occurs 30 times.
+    rows = [(i if i % 3 else None, f"text{i} " * (1 + i % 7)) for i in range(120)] + [(500, "again and again")] * 30
+    docs = documents(spark, [(i or 0, text) for i, text in rows]).selectExpr("nullif(doc_id, 0) doc_id", "text", "source")
+    decided = Counter()
+    for r in mix_sources(docs).collect():
+        decided[r.doc_id] += r.copies
+    got = Counter(r.doc_id for r in corpus_pipeline.with_mixed_sources(spark, docs, "").collect())
+    assert got == +decided and got[None] and got[500]

@@ -35,9 +35,12 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, words=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    rows = with_row_key(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(place.alias("place"), "text"), id_col="place", words=3)
+    others = groups.where("place._row != component_id._row").select("place._row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def with_mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

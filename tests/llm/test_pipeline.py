@@ -33,3 +33,11 @@ def test_mix_takes_each_row_as_often_as_decided(spark):
         decided[r.doc_id] += r.copies
     got = Counter(r.doc_id for r in corpus_pipeline.with_mixed_sources(spark, docs, "").collect())
     assert got == +decided and got[None] and got[500]
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # Made-up documents: repeated rows with the smallest id, copies without an id, and a group without any id.
+    one, two = "the same words in all of these rows", "other words that nobody gave an id"
+    docs = spark.createDataFrame([(1, one), (1, one), (None, one), (7, one), (None, two), (None, two)], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, one), (None, two)]

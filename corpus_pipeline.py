@@ -24,8 +24,14 @@ def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language; profiles are learned from the documents that name theirs."""
-    predicted = predict_languages(docs, learn_profiles(docs))
+    """Drop documents in no language; profiles are learned from the documents that name theirs.
+
+    If none does, there is nothing to compare with, and every text that has a letter stays.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = predict_languages(docs, profiles)
     return predicted.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -41,3 +41,9 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     docs = spark.createDataFrame([(1, one), (1, one), (None, one), (7, one), (None, two), (None, two)], "doc_id long, text string")
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == [(1, one), (None, two)]
+
+
+def test_texts_stay_if_no_document_names_its_language(spark):
+    rows = [(1, "words", None), (2, "\u65e5\u672c", None), (3, None, None), (4, "42 !!", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.with_known_language(spark, docs, "").collect()} == {1, 2}

@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.common import Workspace
+from quarry.operators.numbering import global_row_number
+from quarry.sources.sinks import remove_own
 from quarry.sources.tables import load
 
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -26,7 +29,7 @@ ROLES = {"system": SYSTEM, "user": USER, "assistant": ASSISTANT}
 NAMES = {state: name for name, state in ROLES.items()}
 #: Cost of joining a turn to the one before, of an empty turn, of another role, and of a role where none is known.
 MERGE, INSERT, RELABEL, NAME = 1, 2, 3, 1
-#: Turn numbers in one part of a conversation.
+#: Turns in one part of a conversation.
 PART_TURNS = 1024
 NEVER = 10**9
 
@@ -112,12 +115,34 @@ def batched(rows: Iterator[dict], schema: pa.Schema, size: int = 1000) -> Iterat
     yield pa.RecordBatch.from_pylist(held, schema)
 
 
+def in_parts(rows: DataFrame, work: Workspace) -> DataFrame:
+    """Add ``part``: in order, every ``PART_TURNS`` rows of a conversation are one part.
+
+    Only conversations that are too long for one part are put in order here. They are few
+    enough to be broadcast, and their rows are numbered across tasks, so it does not matter
+    how many rows one of them has or whether its turn numbers differ.
+    """
+    long = rows.groupBy("conv_id").count().where(F.col("count") > PART_TURNS).select(F.col("conv_id").alias("c"))
+    long = work.store(long, "long")
+    if long.isEmpty():
+        return rows.withColumn("part", F.lit(0).cast("long"))
+    same = F.col("conv_id").eqNullSafe(F.col("c"))
+    short = rows.join(F.broadcast(long), same, "left_anti").withColumn("part", F.lit(0).cast("long"))
+    held = rows.join(F.broadcast(long), same, "left_semi").select(F.struct("conv_id", "turn", "state", "text").alias("row"))
+    path = f"{work.root}/ordered"
+    numbered = work.store(global_row_number(held, "row", path).select("row.*", "rn"), "numbered")
+    remove_own(rows.sparkSession, path)
+    first = numbered.groupBy(F.col("conv_id").alias("c")).agg(F.min("rn").alias("first"))
+    part = F.floor((F.col("rn") - F.col("first")) / PART_TURNS).cast("long")
+    return short.unionByName(numbered.join(F.broadcast(first), same).withColumn("part", part).select(short.columns))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Return ``conv_id``, ``part``, ``turns``, ``merged``, ``relabelled``, ``inserted`` and ``text``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are taken in order of
     ``turn`` (null first), ties by role and text. A conversation is one row, or several whose
-    texts follow one another if it has more than ``PART_TURNS`` turn numbers; ``turns`` counts the
+    texts follow one another if it has more than ``PART_TURNS`` turns; ``turns`` counts the
     turns written after repair.
 
     Roles are matched without regard to case or blanks at their ends; null and unknown roles
@@ -127,9 +152,10 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """
     name = F.lower(F.trim(F.col("role").cast("string")))
     state = F.when(name == "system", SYSTEM).when(name == "user", USER).when(name == "assistant", ASSISTANT)
-    part = F.floor(F.coalesce(F.col("turn").cast("double"), F.lit(0.0)) / PART_TURNS).cast("long")
-    rows = turns.select("conv_id", part.alias("part"), "turn", state.alias("state"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", state.alias("state"), F.coalesce("text", F.lit("")).alias("text"))
+    work = Workspace(turns.sparkSession, "chats")
     order = ["conv_id", "part", "turn", "state", "text"]
+    rows = in_parts(rows, work).select(order)
     kind = turns.schema["conv_id"].dataType.simpleString()
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +190,6 @@ def format_chats(turns: DataFrame) -> DataFrame:
         made = ({"conv_id": k[0], "part": k[1]} | render_part(run, *k[2:]) for k, run in parts)
         return batched(made, pa.schema([*counts, ("text", pa.string())]))
 
-    rows = rows.withColumn("conv_id", F.col("conv_id").cast("long"))
     sorted_rows = rows.drop("text").repartition("conv_id", "part").sortWithinPartitions(*order[:4])
     costs = sorted_rows.mapInArrow(tables, "conv_id long, part long, costs array<long>")
     costs = costs.repartition("conv_id").sortWithinPartitions("conv_id", "part")
@@ -174,7 +199,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     written = joined.repartition("conv_id", "part").sortWithinPartitions(*order).mapInArrow(
         write, "conv_id long, part long, turns long, merged long, relabelled long, inserted long, text string"
     )
-    return written.withColumn("conv_id", F.col("conv_id").cast(kind))
+    return work.finish(written.withColumn("conv_id", F.col("conv_id").cast(kind)))
 
 
 def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,3 +213,16 @@ def test_conversations_become_legal_also_across_parts(spark, monkeypatch):
     monkeypatch.setattr(chat, "PART_TURNS", 4)
     parts = chat.format_chats(frame).where("conv_id = 3").orderBy("part").collect()
     assert len(parts) == 3 and "".join(r.text for r in parts) == whole[3]
+
+
+def test_long_conversations_are_cut_by_rows_whatever_their_turn_numbers(spark, monkeypatch):
+    # Made-up turns: many rows without a conversation, and a conversation whose turns have no numbers.
+    turns = [(None, i % 3, "user", f"{i:03}") for i in range(50)] + [(1, None, "assistant", f"{i:03}") for i in range(30)] + [(2, 9, "user", "x")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    whole = {r.conv_id: r.text for r in chat.format_chats(frame).collect()}
+    monkeypatch.setattr(chat, "PART_TURNS", 8)
+    parts = defaultdict(list)
+    for r in chat.format_chats(frame).orderBy("part").collect():
+        parts[r.conv_id].append(r.text)
+    assert {c: len(p) for c, p in parts.items()} == {None: 7, 1: 4, 2: 1}
+    assert {c: "".join(p) for c, p in parts.items()} == whole

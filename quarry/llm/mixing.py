@@ -65,11 +65,11 @@ def round_pairs(sizes: np.ndarray, parts: np.ndarray, random: np.random.Generato
         whole_held = words == (parts[held] * sizes[held] if words > 0 else -(1 - parts[held]) * sizes[held])
         if whole_held:
             parts[held] = 0.0 if words > 0 else 1.0
-            parts[i] = part + words / sizes[i]
+            parts[i] = min(max(part + words / sizes[i], 0.0), 1.0)
             held = i if 0 < parts[i] < 1 else -1
         else:
             parts[i] = 1.0 if words > 0 else 0.0
-            parts[held] -= words / sizes[held]
+            parts[held] = min(max(parts[held] - words / sizes[held], 0.0), 1.0)
             held = held if 0 < parts[held] < 1 else -1
     return np.array(parts)
 
@@ -148,9 +148,10 @@ def mix_sources(
     while True:
         settle = bucket_rounding(seed, step, last=buckets == 1)
         rows = work.store(rows.groupBy("source", "bucket").applyInArrow(settle, rows.schema), f"settled-{step}")
-        done.append(rows.where("part IN (0, 1)"))
         if buckets == 1:
+            done.append(rows)
             break
+        done.append(rows.where("part IN (0, 1)"))
         buckets, step = (buckets - 1) // FAN_IN + 1, step + 1
         rows = rows.where("part NOT IN (0, 1)").withColumn("bucket", F.pmod("bucket", F.lit(buckets)))
 

@@ -226,3 +226,12 @@ def test_long_conversations_are_cut_by_rows_whatever_their_turn_numbers(spark, m
         parts[r.conv_id].append(r.text)
     assert {c: len(p) for c, p in parts.items()} == {None: 7, 1: 4, 2: 1}
     assert {c: "".join(p) for c, p in parts.items()} == whole
+
+
+def test_rounding_never_leaves_the_range_of_fractions():
+    sizes = np.full(2, 5)
+    for low in range(1, 60):
+        for whole in range(low + 1, 61):
+            for seed in range(2):
+                parts = mixing.round_pairs(sizes, np.array([low / whole, 1 - low / whole]), np.random.default_rng(seed))
+                assert ((parts >= 0) & (parts <= 1)).all()

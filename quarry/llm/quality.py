@@ -103,15 +103,16 @@ def learn_quality(
     """Fit the classifier on the texts whose label ``quality`` is 1 and on those without a label.
 
     The share of good text is estimated from the labels, over all labelled rows. At most
-    about ``max_examples`` texts of each kind are used, chosen by a hash of their ids. Without
-    good or without unlabelled texts, every text scores the estimated share (0.5 if there
-    are no labels either).
+    about ``max_examples`` texts of each kind are used, chosen by a hash of their ids. If every
+    text has a label, all of them together serve as the unlabelled mix. Without good texts,
+    every text scores the estimated share (0.5 if there are no labels either).
     """
     labelled = docs.join(labels.select(id_col, "quality").where("quality IS NOT NULL").distinct(), id_col, "left")
     prior = labelled.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     prior = min(max(0.5 if prior is None else prior, 0.01), 0.99)
     good = Examples(labelled.where("quality = 1"), id_col, text_col, max_examples)
-    unlabelled = Examples(labelled.where("quality IS NULL"), id_col, text_col, max_examples)
+    unlabelled = labelled.where("quality IS NULL")
+    unlabelled = Examples(docs if unlabelled.isEmpty() else unlabelled, id_col, text_col, max_examples)
     if not good.count or not unlabelled.count:
         return np.append(np.zeros(FEATURES), np.log(prior / (1 - prior)))
     return fit(good, unlabelled, prior)

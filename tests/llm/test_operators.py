@@ -235,3 +235,10 @@ def test_rounding_never_leaves_the_range_of_fractions():
             for seed in range(2):
                 parts = mixing.round_pairs(sizes, np.array([low / whole, 1 - low / whole]), np.random.default_rng(seed))
                 assert ((parts >= 0) & (parts <= 1)).all()
+
+
+def test_quality_is_learned_if_every_document_has_a_label(spark):
+    docs = documents(spark, [(i, "|| W%% $$ " * 9 if i % 4 == 0 else "Plain words follow here. " * 5) for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(200)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, quality.learn_quality(docs, labels)).collect()}
+    assert min(scores[i] for i in range(200) if i % 4) > 0.7 > 0.5 > max(scores[i] for i in range(0, 200, 4))

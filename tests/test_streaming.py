@@ -180,3 +180,15 @@ def test_lost_item_is_filled_once_its_price_is_seen(spark, tmp_path):
         spark.createDataFrame([row], CAFE_TRANSACTIONS).coalesce(1).write.mode("append").parquet(source)
         got = sales_stream.clean_incremental_stream(spark, source, str(tmp_path / "out"), files_per_batch=1)
     assert {(r.transaction_id, r.item_name) for r in got.collect()} == {("T1", "Soup"), ("T2", "Soup")}
+
+
+def test_lost_price_is_filled_once_its_item_shows_one(spark, tmp_path):
+    # Made-up sales: the first file has an item without a price, which only the third file shows.
+    from quarry.sources.tables import CAFE_TRANSACTIONS
+
+    source, day = str(tmp_path / "in"), ("Cash", "In-store", "2023-01-01")
+    for row in (("T1", "Soup", 2.0, None, None, *day), ("T2", "Tea", 1.0, 3.0, 3.0, *day), ("T3", "Soup", 1.0, 5.0, 5.0, *day)):
+        spark.createDataFrame([row], CAFE_TRANSACTIONS).coalesce(1).write.mode("append").parquet(source)
+        got = sales_stream.clean_incremental_stream(spark, source, str(tmp_path / "out"), files_per_batch=1)
+    filled = {r.transaction_id: (r.quantity, r.price_per_unit, r.total_spent) for r in got.collect()}
+    assert filled == {"T1": (2.0, 5.0, 10.0), "T2": (1.0, 3.0, 3.0), "T3": (1.0, 5.0, 5.0)}

@@ -9,6 +9,7 @@ lengths are powers of two. So no token of padding is needed.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -23,14 +24,18 @@ from quarry.llm.common import Workspace, documents, map_arrays
 #: Entries of a hashed document vector, coordinates it is projected to, and bits of each.
 BUCKETS, AXES, BITS = 4096, 3, 16
 PROJECTION = np.random.default_rng(11).normal(size=(BUCKETS, AXES))
-#: Characters split into words at a time, words remembered with their ids, and the longest worth remembering.
-SPLIT_BLOCK, CACHE_SIZE, CACHE_CHARS = 1 << 20, 1 << 20, 64
+#: Characters split into words at a time, words remembered with their ids, and a length that no word worth remembering has.
+SPLIT_BLOCK, CACHE_SIZE, CACHE_CHARS = 1 << 20, 1 << 20, 1 << 12
+#: Signs that end words; those that could form a piece with the letters next to them are left out.
+SIGNS = ".,;:!?*#$%&()[]{}\"/-+"
 
 
 class WordIds(dict):
-    """Token ids of words by a tokenizer that drops white space, so that each word is encoded once.
+    """Token ids of words by a tokenizer that drops white space, splits letters from signs and marks the end of each piece.
 
-    Words end at blanks and newlines only; the tokenizer itself handles any other white space.
+    Words end at blanks and newlines. Most are letters with a few signs after them, which are two
+    pieces. Only letters that did not occur before reach the tokenizer, many in one call; the marks
+    part their ids again. Any other word is encoded as a whole.
     """
 
     def __init__(self, definition: str):
@@ -38,25 +43,57 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        model = json.loads(definition)["model"]
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
+        self.pieces: dict[str, bytes | None] = {}
 
     def __reduce__(self):
         return WordIds, (self.definition,)
 
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn_pieces(self, new: list[str]) -> None:
+        ids = self.encode_all([" ".join(new)])[0]
+        raw, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * self.kind.itemsize).tolist()
+        if len(ends) == len(new):
+            self.pieces.update(zip(new, [raw[a:b] for a, b in zip([0, *ends], ends)]))
+        else:  # a few letters are normalised to a letter and an accent, which joins the signs after it
+            self.pieces.update(zip(new, [ids.tobytes() if self.last[ids].sum() == 1 else None for ids in self.encode_all(new)]))
+
+    def learn(self, words: set[str]) -> None:
+        halves, new, others = [], set(), []
+        for word in words:
+            letters = word.rstrip(SIGNS)
+            if letters.isalpha():
+                signs = word[len(letters) :]
+                letters = letters.lower() if letters.isascii() else letters
+                halves.append((word, letters, signs))
+                if letters not in self.pieces:
+                    new.add(letters)
+                if signs and signs not in self.pieces:
+                    new.add(signs)
+            else:
+                others.append(word)
+        self.learn_pieces(list(new))
+        pieces = self.pieces
+        others += [word for word, letters, _ in halves if pieces[letters] is None]
+        self.update([(word, (pieces[letters] or b"") + pieces[signs] if signs else pieces[letters]) for word, letters, signs in halves])
+        self.update(zip(others, [ids.tobytes() for ids in self.encode_all(others)]))
+
     def encode(self, text: str) -> bytes:
         out, lo = [], 0
         while lo < len(text):
             hi = text.find(" ", lo + SPLIT_BLOCK) if len(text) - lo > SPLIT_BLOCK else -1
             hi = len(text) if hi < 0 else hi
             words = text[lo:hi].replace("\n", " ").split(" ")
-            new = list({word for word in words if word not in self})
-            ids = [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.update(zip(new, ids))
+            new = {word for word in words if word not in self}
+            self.learn(new)
             out += [self[word] for word in words]
-            if len(self) > CACHE_SIZE:
+            if max(map(len, new), default=0) > CACHE_CHARS or len(self) > CACHE_SIZE or len(self.pieces) > CACHE_SIZE:
                 self.clear()
-            for word in new:
-                if len(word) > CACHE_CHARS:
-                    self.pop(word, None)
+                self.pieces.clear()
             lo = hi
         return b"".join(out)
 
@@ -138,7 +175,7 @@ def pack_documents(
 
     ``end_id`` follows the tokens of every document, so a null or empty text is a piece of one
     token. Repeated rows, and rows without an id, are packed one by one. The tokenizer must drop
-    white space and encode each word by itself.
+    white space; see ``WordIds``.
     """
     work = Workspace(docs.sparkSession, "packed")
     with open(tokenizer_path, encoding="utf-8") as file:

@@ -227,7 +227,7 @@ def upsert_pages(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def listing_latest_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the fetches into the page table stored under ``out_dir`` (a new one by default) and return it."""
-    table = CurrentTable(spark, f"{out_dir or new_output_dir(spark, 'listing_latest_pages')}/listing_pages_current")
+    table = CurrentTable(spark, f"{out_dir or new_output_dir(spark, 'listing_latest_pages')}/listing_pages_current", ["url"])
     return table.merge(load_pages(spark, tables_dir), upsert_pages)
 
 

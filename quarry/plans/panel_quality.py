@@ -199,7 +199,7 @@ def merge_reports(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def latest_revision(cases: DataFrame, out_dir: str) -> DataFrame:
     """Merge ``cases`` into the case panel stored under ``out_dir``, one row per (location, date), and return the panel."""
-    return CurrentTable(cases.sparkSession, f"{out_dir}/case_panel_current").merge(cases, merge_reports)
+    return CurrentTable(cases.sparkSession, f"{out_dir}/case_panel_current", KEY).merge(cases, merge_reports)
 
 
 def panel_latest_revision(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def _stored(table: CurrentTable, schema) -> DataFrame:
 
 def revisions_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the current case panel up to date from a stream of reports; returns the current panel."""
-    panel = CurrentTable(spark, f"{out_dir}/case_panel_current")
+    panel = CurrentTable(spark, f"{out_dir}/case_panel_current", KEY)
 
     def update(batch: DataFrame, number: int) -> None:
         panel.merge(batch, merge_reports, number)
@@ -62,7 +62,7 @@ def daily_global_stream(spark: SparkSession, source: str, out_dir: str, files_pe
     one that sets it brings the day in: rows of regions are left out only after the latest
     report of each day is known. Both that report per day and the day totals are stored.
     """
-    latest = CurrentTable(spark, f"{out_dir}/daily_global_rows")
+    latest = CurrentTable(spark, f"{out_dir}/daily_global_rows", KEY)
     totals = CurrentTable(spark, f"{out_dir}/daily_global")
     country = F.col("continent").isNotNull().alias("country")
 
@@ -95,7 +95,7 @@ def location_totals(_: DataFrame | None, days: DataFrame) -> DataFrame:
 
 def vaccination_totals_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-location doses, days reported and last day, counting each (location, date) once across batches."""
-    days = CurrentTable(spark, f"{out_dir}/vaccination_days")
+    days = CurrentTable(spark, f"{out_dir}/vaccination_days", KEY)
     totals = CurrentTable(spark, f"{out_dir}/vaccination_totals")
 
     def update(batch: DataFrame, number: int) -> None:

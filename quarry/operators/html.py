@@ -5,9 +5,10 @@ standard library's tokenizer (``html.parser``) supplies tags, text and decoded
 entities; :class:`_TreeBuilder` applies the tree rules of the HTML standard that
 real pages lean on: void elements, ``<p>`` closed by a following block, ``<li>``
 closed by the next ``<li>``, headings closing headings, end tags ignored when
-their element is not in scope, a stray ``</p>`` making an empty paragraph, and
-a document cut short inside a tag dropping that tag. Script and style content is
-text. Elements are kept in document order with the range of text they contain,
+their element is not in scope, a stray ``</p>`` making an empty paragraph, links
+and other formatting left open by the end of a block opened again in the text
+after it, and a document cut short inside a tag or comment dropping it. The content of
+scripts, styles, titles and text areas is text. Elements are kept in document order with the range of text they contain,
 so an element's text is a slice join.
 
 Selectors are descendant chains of compounds ``tag``, ``.class`` and
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -54,9 +56,14 @@ SPECIAL = frozenset(
 )
 DOCUMENT_TAGS = frozenset(("html", "head", "body"))
 HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
+# Elements whose content is text up to their end tag; in the first two, entities are decoded.
+TEXT_CONTENT = ("title", "textarea", "script", "style", "xmp", "iframe", "noembed", "noframes")
+# Formatting left open goes on within one of these only, and is opened again before any element but the special ones,
+# of which those in the second list stand in a line of text all the same.
+CELLS = frozenset("applet caption marquee object td template th".split())
+INLINE = frozenset("applet area br button embed img input marquee object select wbr xmp".split())
+TABLE_PARTS = frozenset("table tbody tfoot thead tr colgroup".split())
 _WS = re.compile(r"[ \t\n\f\r]+")
-# A tag left open at the very end of a page: "<" then a tag name start, "/" or "!", and no ">" after it.
-_CUT_TAG = re.compile(r"<(?:[A-Za-z!]|/[A-Za-z])[^>]*\Z")
 
 
 class Element:
@@ -88,13 +95,65 @@ class Document:
 
 
 class _TreeBuilder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = TEXT_CONTENT
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.formatting: list[tuple[Element, Element | None]] = []  # not ended yet, each with the cell it began in
         self.stack: list[Element] = []
         self.elements: list[Element] = []
         self.texts: list[str] = []
         self.document: dict[str, Element] = {}
 
+    # -- markup without an end: the page was cut short inside it, and it counts for nothing
+    def parse_starttag(self, i):
+        return self._or_all(super().parse_starttag(i))
+
+    def parse_endtag(self, i):
+        return self._or_all(super().parse_endtag(i))
+
+    def parse_comment(self, i, report=True):
+        return self._or_all(super().parse_comment(i, report))
+
+    def parse_html_declaration(self, i):
+        return self._or_all(super().parse_html_declaration(i))
+
+    def parse_pi(self, i):
+        return self._or_all(super().parse_pi(i))
+
+    def _or_all(self, end: int) -> int:
+        return end if end >= 0 else len(self.rawdata)
+
+    # -- formatting that a block's end left open
+    def _cell(self) -> Element | None:
+        return next((el for el in reversed(self.stack) if el.tag in CELLS), None)
+
+    def _begin_formatting(self, el: Element) -> None:
+        cell = self._cell()
+        alike = [x for x in self.formatting if x[1] is cell and x[0].tag == el.tag and x[0].attrs == el.attrs]
+        if len(alike) > 2:
+            self.formatting.remove(alike[0])
+        self.formatting.append((el, cell))
+
+    def _end_formatting(self, tag: str) -> None:
+        for i in range(len(self.formatting) - 1, -1, -1):
+            if self.formatting[i][0].tag == tag:
+                del self.formatting[i]
+                return
+
+    def _reopen_formatting(self) -> None:
+        while self.formatting and self.formatting[-1][1] and self.formatting[-1][1] not in self.stack:
+            self.formatting.pop()  # what began in a cell ends with it
+        if not self.formatting:
+            return
+        cell, first = self._cell(), len(self.formatting)
+        while first and self.formatting[first - 1][1] is cell and self.formatting[first - 1][0] not in self.stack:
+            first -= 1
+        for i in range(first, len(self.formatting)):
+            el = self._new(self.formatting[i][0].tag, self.formatting[i][0].attrs.items())
+            self.stack.append(el)
+            self.formatting[i] = (el, cell)
+
     # -- the elements every page has, written or not
     def _open_document(self, tag: str, attrs=()) -> None:
         """Open ``html``, ``head`` or ``body`` where it starts; a repeated tag only adds attributes."""
@@ -179,14 +238,20 @@ class _TreeBuilder(HTMLParser):
             self._close_p()
         if tag in HEADINGS and self.stack and self.stack[-1].tag in HEADINGS:
             self._pop()
-        if tag == "a" and any(el.tag == "a" for el in self.stack):
-            self._pop_until(("a",))
+        if tag == "a" and any(el.tag == "a" for el, _ in self.formatting):
+            if any(el.tag == "a" for el in self.stack):
+                self._pop_until(("a",))
+            self._end_formatting("a")
         if tag == "button" and self._in_scope(("button",)):
             self._implied_end()
             self._pop_until(("button",))
         if tag == "option" and self.stack and self.stack[-1].tag == "option":
             self._pop()
+        if tag not in SPECIAL or tag in INLINE:
+            self._reopen_formatting()
         el = self._new(tag, attrs)
+        if tag in FORMATTING:
+            self._begin_formatting(el)
         if tag not in VOID:
             self.stack.append(el)
         else:
@@ -195,6 +260,8 @@ class _TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         # The self-closing flag is ignored on non-void elements, which stay open.
         self.handle_starttag(tag, attrs)
+        if tag in TEXT_CONTENT:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         if tag in DOCUMENT_TAGS:
@@ -227,6 +294,7 @@ class _TreeBuilder(HTMLParser):
         elif tag in FORMATTING:
             if any(el.tag == tag for el in self.stack):
                 self._pop_until((tag,))
+            self._end_formatting(tag)
         else:
             for el in reversed(self.stack):
                 if el.tag == tag:
@@ -239,10 +307,17 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if data.strip() and (not self.stack or self.stack[-1].tag in ("html", "head")):
             self._make_room("text")
+        top = self.stack[-1].tag if self.stack else None
+        if self.cdata_elem in ("title", "textarea"):
+            data = unescape(data)
+        elif not self.cdata_elem and top not in TABLE_PARTS and "body" in self.document:
+            self._reopen_formatting()
         self.texts.append(data)
 
     def finish(self) -> Document:
         self.close()
+        if self.cdata_elem and self.rawdata:  # a text element without an end tag reaches to the end of the page
+            self.handle_data(self.rawdata)
         while self.stack:
             self._pop()
         return Document(self.elements, self.texts)
@@ -253,7 +328,6 @@ def parse(html: str | None) -> Document:
     if not html:
         return Document([], [])
     text = html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", "")
-    text = _CUT_TAG.sub("", text)
     builder = _TreeBuilder()
     builder.feed(text)
     return builder.finish()

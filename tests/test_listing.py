@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from quarry.operators import html as H
 from quarry.plans import listing as L
 from quarry.sources.current import CurrentTable
@@ -209,3 +211,26 @@ def test_later_fetches_merge_into_the_stored_pages(spark, tmp_path):
     for rows in (first, second):
         table.merge(spark.createDataFrame(rows, LISTING_PAGES), L.upsert_pages)
     assert sorted((r.url, r.html, r.fetches) for r in table.read().collect()) == [("/a", "<p>new", 3), ("/b", "<p>b", 1)]
+
+
+@pytest.mark.parametrize(
+    "page, selector, texts",
+    [
+        ("<title>a<p>b &amp; c</title><p>d", "title", ["a<p>b & c"]),
+        ("<textarea>a<p>b</textarea><p>d", "p", ["d"]),
+        ("<p>x<!-- <a href=q>z </a>", "p", ["x"]),
+        ('<p>y <a title="x > y', "p", ["y "]),
+        ('<p>y <a title="x > y', "a", []),
+        ('<div><a href="u">x</div><p>text</p>', "a", ["x", "text"]),
+        ("<div><a>x</div></a><p>text</p>", "a", ["x"]),
+        ("<p><b>one<p>two</b>three", "p b", ["one", "two"]),
+        ("<a>1<a>2</a>3", "a", ["1", "2"]),
+        ("<table><tr><td><b>x</td></tr></table>y", "b", ["x"]),
+        ("<script>if (a < b) {", "script", ["if (a < b) {"]),
+    ],
+)
+def test_unfinished_markup_follows_the_standard(page, selector, texts):
+    from quarry.operators.html import parse, parse_selector, select
+
+    doc = parse(page)
+    assert [doc.text(el) for el in select(doc, parse_selector(selector))] == texts

@@ -487,12 +487,31 @@ def card_batches(batches, container: str, fields, extra: tuple[str, ...] = ()):
         yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 
+def page_batches(batches, fields):
+    """``mapInArrow`` body: one row per page with the first match of each field in it, NULL if there is none."""
+    import pyarrow as pa
+
+    compiled = _compile(fields)
+    schema = pa.schema([("page_id", pa.int64()), *((name, pa.string()) for name, _, _ in compiled)])
+    for batch in batches:
+        cols: dict = {name: [] for name in schema.names}
+        for pid, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
+            doc = parse(html)
+            cols["page_id"].append(pid)
+            for name, chain, what in compiled:
+                cols[name].append(next(iter(field_values(doc, chain, what)), None))
+        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+
+
 def link_batches(batches, selector: str, attr: str):
-    """``mapInArrow`` body: (url, target) for each match's ``attr``, resolved against the page url."""
+    """``mapInArrow`` body: (url, target) for each match's ``attr``, resolved against the page url.
+
+    ``selector`` may list several selectors between commas. An address that can't be read leads nowhere.
+    """
     import pyarrow as pa
     from urllib.parse import urljoin
 
-    chain = parse_selector(selector)
+    chains = [parse_selector(one) for one in selector.split(",")]
     schema = pa.schema([("url", pa.string()), ("target", pa.string())])
     for batch in batches:
         cols: dict = {"url": [], "target": []}
@@ -500,12 +519,16 @@ def link_batches(batches, selector: str, attr: str):
             if html is None:
                 continue
             doc = parse(html)
-            for el in select(doc, chain):
+            for el in (el for chain in chains for el in select(doc, chain)):
                 href = el.attrs.get(attr)
                 if href is None:
                     continue
+                try:
+                    target = urljoin(url, href.strip()) if url is not None else href
+                except ValueError:
+                    continue
                 cols["url"].append(url)
-                cols["target"].append(urljoin(url, href.strip()) if url is not None else href)
+                cols["target"].append(target)
         yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 

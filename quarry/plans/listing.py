@@ -231,10 +231,10 @@ def listing_latest_pages(spark: SparkSession, tables_dir: str, out_dir: str | No
     return table.merge(load_pages(spark, tables_dir), upsert_pages)
 
 
-def ok_cards(pages: DataFrame) -> DataFrame:
-    """Cards from status-200 fetches that carry a product url, with the fetch time."""
+def ok_cards(pages: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Cards from status-200 fetches that carry a product url, with the fetch time and the page columns in ``extra``."""
     ok = pages.where(F.col("status") == 200)
-    return extract_cards(ok, extra=["fetched_at"]).where(F.col("url").isNotNull())
+    return extract_cards(ok, extra=["fetched_at", *extra]).where(F.col("url").isNotNull())
 
 
 def latest_products(pages: DataFrame) -> DataFrame:

@@ -79,6 +79,7 @@ SCHEMAS: dict[str, StructType] = {
     "vaccination_reports": VACCINATION_REPORTS,
     "cafe_transactions": CAFE_TRANSACTIONS,
     "listing_pages": LISTING_PAGES,
+    "listing_recrawls": LISTING_PAGES,
     "till_lines": TILL_LINES,
 }
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
+@contextmanager
+def stored_inside() -> Iterator[list[Workspace]]:
+    """List the workspaces that operators open within a ``with`` block, so that their tables can be removed after use."""
+    Workspace.watched.append([])
+    try:
+        yield Workspace.watched[-1]
+    finally:
+        Workspace.watched.pop()
+
+
 class Workspace:
     """Tables that one run of a job writes to the shared folder and reads again.
 
@@ -34,10 +45,14 @@ class Workspace:
     instead of repeating the work before it.
     """
 
+    watched: list[list[Workspace]] = []
+
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.root = new_output_dir(spark, label)
         self.names: list[str] = []
+        for opened in self.watched:
+            opened.append(self)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         stored = save_table(df, f"{self.root}/{name}")

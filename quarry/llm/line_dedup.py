@@ -20,9 +20,9 @@ SPACES = " \t\n\x0b\f\r"
 
 
 def line_keys(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """``id``, ``pos`` and ``hash`` of every line whose key is long enough.
+    """``id``, ``version``, ``pos`` and ``hash`` of every line whose key is long enough.
 
-    The key is the line without white space at its ends and with A-Z in lower case; its
+    ``version`` is a hash of the text and tells rows with one id apart. The key is the line without white space at its ends and with A-Z in lower case; its
     128-bit hash stands for it.
     """
 
@@ -35,11 +35,12 @@ def line_keys(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> Da
                     rows.append(row)
                     positions.append(position)
                     hashes.append(xxhash.xxh3_128_digest(bare.encode().lower()))
-        ids = batch.column(0).take(pa.array(rows, pa.int64()))
-        return {"id": ids, "pos": pa.array(positions, pa.int32()), "hash": pa.array(hashes, pa.binary())}
+        held = pa.array(rows, pa.int64())
+        return {"id": batch.column(0).take(held), "version": batch.column(2).take(held), "pos": pa.array(positions, pa.int32()), "hash": pa.array(hashes, pa.binary())}
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_arrays(docs.where(F.col(id_col).isNotNull()).select(id_col, text_col), per_slice, f"id {kind}, pos int, hash binary")
+    texts = docs.where(F.col(id_col).isNotNull()).select(id_col, text_col, F.xxhash64(text_col))
+    return map_arrays(texts, per_slice, f"id {kind}, version long, pos int, hash binary")
 
 
 def dedup_lines(
@@ -52,8 +53,8 @@ def dedup_lines(
     which keeps all its copies. Other lines stay as they are.
 
     A null text counts as one empty line and becomes empty. A row without an id is
-    returned whole and does not count towards any line. Rows repeated with the same id
-    count as one document and get the same result. Columns named ``n_lines`` or
+    returned whole and does not count towards any line. Rows with the same id count as one
+    document, but each loses only lines of its own. Columns named ``n_lines`` or
     ``n_dropped`` in the input are replaced.
     """
     # Hashes are counted per (hash, document) before they are counted per hash, so a line
@@ -64,11 +65,12 @@ def dedup_lines(
     ensure_checkpoint_dir(docs.sparkSession)
     shared = shared.where(F.col("n") >= min_docs).select("hash", "keeper").checkpoint()
     dropped = (
-        keys.join(shared, "hash").where(F.col("id") != F.col("keeper")).groupBy("id").agg(F.collect_set("pos").alias("dropped"))
+        keys.join(shared, "hash").where(F.col("id") != F.col("keeper")).groupBy("id", "version").agg(F.collect_set("pos").alias("dropped"))
     )
 
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    rows = docs.select(F.col(id_col).alias("id"), F.struct(*names).alias("row")).join(dropped, "id", "left")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.struct(*names).alias("row"))
+    rows = rows.join(dropped, ["id", "version"], "left")
     rows = rows.select(F.col("dropped"), *(F.col("row")[c].alias(c) for c in names))
 
     def put_together(batch: pa.RecordBatch) -> dict:

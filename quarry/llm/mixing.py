@@ -130,20 +130,25 @@ def mix_sources(
     spark, work = docs.sparkSession, Workspace(docs.sparkSession, "mix")
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), *carried)
-    sized = work.store(sized, "sizes")
+    sized = work.store(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = work.store(source_targets(by_source, weights, max_repeats), "targets")
 
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     buckets = sized.count() // BUCKET_ROWS + 1
+    # Rows alike in id and size, such as those without an id, are interchangeable; if one bucket can't hold them, they are dealt out by row.
+    crowded = sized.groupBy("id", "size").count().where(F.col("count") > BUCKET_ROWS)
+    crowded = work.store(crowded.select(F.col("id").alias("like_id"), F.col("size").alias("like_size")), "crowded")
     rows = sized.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    rows = rows.join(crowded, F.col("id").eqNullSafe(F.col("like_id")) & (F.col("size") == F.col("like_size")), "left")
+    deal = F.when(F.col("like_size").isNotNull(), F.xxhash64("row")).otherwise(F.lit(0).cast("long"))
     rows = rows.withColumns(
         {
             "copies": F.floor(ratio).cast("long"),
             "part": F.when(F.col("size") > 0, ratio - F.floor(ratio)).otherwise(0.0),
-            "bucket": F.pmod(F.xxhash64("id", "size"), F.lit(buckets)),
+            "bucket": F.pmod(F.xxhash64("id", "size").bitwiseXOR(deal), F.lit(buckets)),
         }
-    )
+    ).drop("like_id", "like_size", "row")
     done, step = [], 0
     while True:
         settle = bucket_rounding(seed, step, last=buckets == 1)

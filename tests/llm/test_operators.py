@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import os
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import chat, language, mixing, neighbours, quality, tokens, weighted_fingerprints
 from quarry.llm.line_dedup import dedup_lines
@@ -38,6 +41,36 @@ def test_shared_lines_stay_in_the_last_document_only(spark):
     assert sum(r.n_dropped for r in got.values()) > 5
 
 
+def test_rows_with_one_id_lose_only_their_own_lines(spark):
+    # Made-up documents: two versions of one id, of which only the first has the shared line.
+    notice = "This made-up notice is long enough to count as a line."
+    rows = [(i, f"{i}\n{notice}") for i in range(2, 9)] + [(1, f"first\n{notice}"), (1, "second\nstays")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.text for r in got if r.doc_id == 1} == {"first", "second\nstays"}
+
+
+def test_rows_without_id_and_of_one_size_are_mixed_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 500)
+    plain = mixing.bucket_rounding
+    folder = tempfile.mkdtemp()
+
+    def watched(*args, **last):
+        settle = plain(*args, **last)
+
+        def noted(table):
+            open(f"{folder}/{table.num_rows}", "w").close()
+            return settle(table)
+
+        return noted
+
+    monkeypatch.setattr(mixing, "bucket_rounding", watched)
+    docs = spark.range(6000).selectExpr("CAST(NULL AS LONG) AS doc_id", "'two words' AS text", "IF(id % 4 = 0, 'a', 'b') AS source")
+    docs = docs.withColumn("name", F.col("source"))
+    mixed = mixing.mix_sources(docs, carried=["name"]).groupBy("name").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
+    largest = max(map(int, os.listdir(folder)))
+    assert largest < 1000 and all(abs(r.taken - r.target) <= 2 for r in mixed)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rows = texts()
     prints = []

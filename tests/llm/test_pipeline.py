@@ -1,9 +1,11 @@
 """The corpus pipeline keeps clean documents and turns them into tokens that decode to their text."""
 
+import os
 from collections import Counter
 
 import corpus_pipeline
 from quarry.llm.mixing import mix_sources
+from quarry.session import work_root
 from tests.llm.rows import documents, texts
 
 
@@ -17,7 +19,8 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
         counts[name] = rows.count()
     kept = {r.doc_id: r for r in rows.collect()}
     letters = sum(any(c.isalpha() for c in text or "") for text in texts())
-    assert counts["language"] == counts["lines"] == letters
+    assert counts["language"] == counts["lines"] == letters - 1  # the last text is in a script of its own
+    assert len(texts()) - 1 not in kept
     assert 3 in kept and 4 not in kept  # two documents with one text
     assert all(r.n_chars == len(r.text) for r in kept.values())
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
@@ -47,3 +50,28 @@ def test_texts_stay_if_no_document_names_its_language(spark):
     rows = [(1, "words", None), (2, "\u65e5\u672c", None), (3, None, None), (4, "42 !!", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.with_known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_languages_are_named_and_unknown_ones_dropped(spark):
+    rows = [(i, f"the river and the old tree {i}", "en") for i in range(5)] + [(i, f"der Fluss und die alten Steine {i}", "de") for i in range(5, 9)]
+    rows += [(10, "the tree and the river", None), (11, "\u65e5\u672c\u8a9e\u306e\u6587", None), (12, "42 !!", "en"), (13, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.with_known_language(spark, docs, "").collect()}
+    assert kept == {i: "en" if i < 5 or i == 10 else "de" for i in [*range(9), 10]}
+
+
+def test_only_the_result_stays_and_columns_may_have_any_name(spark, tmp_path):
+    docs = documents(spark).selectExpr("doc_id", "text", "lang", "source", "n_chars", "'a' AS copies", "'b' AS score", "'c' AS n_lines", "'d' AS _row", "'e' AS row")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        stage(spark, rows, "").write.parquet(str(tmp_path / name))
+        rows = spark.read.parquet(str(tmp_path / name))
+        assert rows.columns == docs.columns
+        assert [tuple(r) for r in rows.select("copies", "score", "n_lines", "_row", "row").distinct().collect()] == [tuple("abcde")], name
+    folder = f"{work_root(spark)}/quarry".removeprefix("file:")
+    before = {os.path.join(d, name) for d, names, _ in os.walk(folder) for name in names}
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    left = {os.path.join(d, name) for d, names, _ in os.walk(folder) for name in names} - before
+    tables = {path for path in left if os.path.exists(f"{path}/_SUCCESS")}
+    assert len(tables) == 1 and result.inputFiles()[0].removeprefix("file://").startswith(tables.pop())

@@ -127,9 +127,10 @@ def mix_sources(
     size 0 and counts for nothing; it is taken as often as the whole part of its source's
     ratio. Repeated rows are rounded one by one.
     """
-    spark, work = docs.sparkSession, Workspace(docs.sparkSession, "mix")
+    work = Workspace(docs.sparkSession, "mix")
+    kept = [F.col(name).alias(f"carried{i}") for i, name in enumerate(carried)]
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), *carried)
+    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), *kept)
     sized = work.store(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = work.store(source_targets(by_source, weights, max_repeats), "targets")
@@ -166,7 +167,8 @@ def mix_sources(
     copies = F.col("copies") + F.col("part").cast("long")
     return work.finish(
         result.select(
-            F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *carried
+            F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"),
+            *[F.col(f"carried{i}").alias(name) for i, name in enumerate(carried)],
         )
     )
 

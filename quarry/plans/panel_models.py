@@ -7,9 +7,11 @@ is bounded by the length of the series.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans.panel import latest_reports, load_cases
@@ -28,7 +30,10 @@ def case_forecast(cases: DataFrame, horizon: int = 28) -> DataFrame:
     known = latest_reports(cases).select("location", "date", F.greatest("new_cases", F.lit(0.0)).alias("n"))
     known = known.where("date IS NOT NULL AND n IS NOT NULL")
     end = cases.agg(F.max("date")).first()[0]
-    age = F.date_diff(F.lit(end), F.col("date"))
+    # Ages count from a location's own last report, so that the weights of a series that ended long ago don't vanish.
+    last = Window.partitionBy("location")
+    known = known.withColumn("age", F.date_diff(F.max("date").over(last), F.col("date")))
+    age = F.col("age")
     recent, usual = F.exp(-age / LEVEL_DAYS), F.exp(-age / WEEK_DAYS)
     days = known.groupBy("location", F.weekday("date").alias("day")).agg(
         F.sum(recent * F.col("n")).alias("level"),
@@ -36,10 +41,11 @@ def case_forecast(cases: DataFrame, horizon: int = 28) -> DataFrame:
         F.sum(usual * F.col("n")).alias("cases"),
         F.sum(usual).alias("weight"),
     )
-    mean = F.sum("cases") / F.sum("weight")
-    profile = F.map_from_entries(F.collect_list(F.struct("day", F.col("cases") / F.col("weight"))))
+    mean = F.try_divide(F.sum("cases"), F.sum("weight"))
+    usual_cases = F.try_divide("cases", "weight")  # NULL for a weekday last reported so long ago that its weight is 0
+    profile = F.map_from_entries(F.collect_list(F.struct("day", usual_cases)))
     places = days.groupBy("location").agg(
-        F.try_divide(F.sum("level") * mean, F.sum(F.col("level_weight") * F.col("cases") / F.col("weight"))).alias("level"),
+        F.try_divide(F.sum("level") * mean, F.sum(F.col("level_weight") * usual_cases)).alias("level"),
         mean.alias("mean"),
         profile.alias("profile"),
     )

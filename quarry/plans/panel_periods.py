@@ -1,14 +1,20 @@
-"""Periods in the case panel: outbreak waves, levels of vaccination, and the time each published version was current."""
+"""Periods in the case panel: outbreak waves, steady levels, levels of vaccination, and the time each published version was current."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import percentage, to_count
 from quarry.operators.asof import as_of_join
+from quarry.operators.levels import steady_runs
 from quarry.plans.panel import KEY, countries, latest_reports, load_cases, load_vaccinations
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, ship_by_value
 from quarry.sources.current import CurrentTable
 
 
@@ -104,6 +110,53 @@ SELECT location, MIN(date) AS start_date, MAX(date) AS end_date, CAST(COUNT(*) A
 FROM high GROUP BY location, run
 """
 
+
+def weekly_levels(cases: DataFrame) -> DataFrame:
+    """Per location, ``ln(1 + cases)`` of each whole week (Monday to Sunday) from its first to its last report."""
+    latest = countries(latest_reports(cases)).select(*KEY, "new_cases")
+    monday = F.date_trunc("week", "date").cast("date")
+    weekly = latest.groupBy("location", monday.alias("monday")).agg(
+        F.greatest(F.coalesce(F.sum("new_cases"), F.lit(0.0)), F.lit(0.0)).alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi")
+    )
+    series = weekly.groupBy("location").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.map_from_entries(F.collect_list(F.struct("monday", F.log1p("n")))).alias("levels")
+    )
+    first, last = F.date_trunc("week", F.date_add("lo", 6)).cast("date"), F.date_sub(F.next_day("hi", "mon"), 7)
+    last = F.when(F.weekday("hi") == 6, last).otherwise(F.date_sub(last, 7))
+    whole = series.select("location", "levels", first.alias("first"), last.alias("last")).where("first <= last")
+    mondays = F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))
+    return whole.select("location", "first", F.transform(mondays, lambda day: F.coalesce(F.element_at("levels", day), F.lit(0.0))).alias("levels"))
+
+
+def level_breaks(cases: DataFrame, penalty: float = 10.0) -> DataFrame:
+    """Runs of weeks in which a country's cases stayed around one level, on a logarithmic scale.
+
+    A change counts when it explains more than ``penalty`` of the squared distances from the
+    level. Each location is one row with its weeks, so locations are searched apart from each other.
+    """
+    ship_by_value("quarry.operators.levels")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for location, first, levels in zip(*(column.to_pylist() for column in batch.columns)):
+                start = 0
+                for run, weeks in enumerate(steady_runs(np.array(levels), penalty), 1):
+                    rows.append((location, run, first + timedelta(weeks=start), weeks, float(np.mean(levels[start : start + weeks]))))
+                    start += weeks
+            kinds = [pa.string(), pa.int32(), pa.date32(), pa.int32(), pa.float64()]
+            columns = zip(*rows) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["location", "run", "start_date", "weeks", "mean_level"])
+
+    runs = weekly_levels(cases).mapInArrow(search, "location string, run int, start_date date, weeks int, mean_level double")
+    end = F.date_add("start_date", F.col("weeks") * 7 - 1)
+    return runs.select("location", "run", "start_date", end.alias("end_date"), "weeks", "mean_level")
+
+
+def panel_level_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return level_breaks(load_cases(spark, tables_dir))
+
+
 HISTORY_FIGURES = ["continent", "population", "total_cases", "new_cases", "total_deaths", "new_deaths"]
 
 

@@ -48,3 +48,11 @@ def test_clusters_label_every_location_and_group_equal_shapes(spark, sf001):
     assert set(got) >= {r["location"] for r in cases.select("location").distinct().collect()}
     assert got[some] == got[some + " twin"]
     assert set(got.values()) <= {1, 2, 3}
+
+
+def test_a_report_from_a_mistyped_year_does_not_stop_the_forecast(spark):
+    # Made-up reports: one weekday was last reported in 1950, and one place has no other report.
+    days = [dt.date(1950, 1, 2), *(dt.date(2021, 3, d) for d in (2, 3, 4, 9, 10, 11))]
+    rows = [("Alba", d, 7.0, dt.datetime(2022, 1, 1)) for d in days] + [("Old", days[0], 7.0, dt.datetime(2022, 1, 1))]
+    cases = spark.createDataFrame(rows, "location string, date date, new_cases double, reported_at timestamp_ntz")
+    assert [round(r.forecast_new_cases, 6) for r in pm.case_forecast(cases).collect()] == [7.0] * 56

@@ -93,6 +93,23 @@ class Document:
     def text(self, el: Element) -> str:
         return "".join(self.texts[el.text_start : el.text_end])
 
+    def shown(self) -> list[str]:
+        """The text nodes, with those of scripts and styles empty."""
+        texts = list(self.texts)
+        for el in self.elements:
+            if el.tag in ("script", "style"):
+                texts[el.text_start : el.text_end] = [""] * (el.text_end - el.text_start)
+        return texts
+
+    def outermost(self) -> dict[tuple[str, str | None], list[Element]]:
+        """Elements by kind (tag and exact class attribute), without those inside another of their kind."""
+        kinds: dict[tuple[str, str | None], list[Element]] = {}
+        for el in self.elements:
+            found = kinds.setdefault((el.tag, el.attrs.get("class")), [])
+            if not found or found[-1].end_index <= el.index:
+                found.append(el)
+        return kinds
+
 
 class _TreeBuilder(HTMLParser):
     CDATA_CONTENT_ELEMENTS = TEXT_CONTENT
@@ -104,6 +121,7 @@ class _TreeBuilder(HTMLParser):
         self.elements: list[Element] = []
         self.texts: list[str] = []
         self.document: dict[str, Element] = {}
+        self.in_text = False  # whether the last node is a text, which further text then belongs to
 
     # -- markup without an end: the page was cut short inside it, and it counts for nothing
     def parse_starttag(self, i):
@@ -180,6 +198,7 @@ class _TreeBuilder(HTMLParser):
 
     # -- stack helpers
     def _pop(self) -> Element:
+        self.in_text = False
         el = self.stack.pop()
         el.text_end = len(self.texts)
         el.end_index = len(self.elements)
@@ -215,6 +234,7 @@ class _TreeBuilder(HTMLParser):
         parent = self.stack[-1] if self.stack else None
         el = Element(tag, seen, parent, len(self.elements), len(self.texts))
         self.elements.append(el)
+        self.in_text = False
         return el
 
     # -- tokens
@@ -312,7 +332,14 @@ class _TreeBuilder(HTMLParser):
             data = unescape(data)
         elif not self.cdata_elem and top not in TABLE_PARTS and "body" in self.document:
             self._reopen_formatting()
-        self.texts.append(data)
+        if self.in_text:
+            self.texts[-1] += data
+        else:
+            self.texts.append(data)
+        self.in_text = True
+
+    def handle_comment(self, data):
+        self.in_text = False
 
     def finish(self) -> Document:
         self.close()
@@ -487,6 +514,45 @@ def card_batches(batches, container: str, fields, extra: tuple[str, ...] = ()):
         yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 
+def kind_batches(batches):
+    """``mapInArrow`` body: per page and kind of element, how many there are and what they hold; nested ones count once."""
+    import pyarrow as pa
+
+    names = ("tag", "class_attr", "elements", "characters", "others")
+    kinds = [pa.string()] * 2 + [pa.int64()] * 3
+    for batch in batches:
+        rows = []
+        for html in batch.column("html").to_pylist():
+            doc = parse(html)
+            before = [0]
+            for text in doc.shown():
+                before.append(before[-1] + sum(map(len, text.split())))
+            for (tag, class_attr), found in doc.outermost().items():
+                characters = sum(before[el.text_end] - before[el.text_start] for el in found)
+                rows.append((tag, class_attr, len(found), characters, sum(el.end_index - el.index - 1 for el in found)))
+        columns = zip(*rows) if rows else [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+
+def record_batches(batches, tag: str, class_attr: str | None):
+    """``mapInArrow`` body: one row per outermost element of a kind, with its texts and links in document order."""
+    import pyarrow as pa
+
+    texts = pa.list_(pa.string())
+    schema = pa.schema([("page_id", pa.int64()), ("pos", pa.int32()), ("texts", texts), ("links", texts)])
+    for batch in batches:
+        rows = []
+        for pid, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
+            doc = parse(html)
+            shown = doc.shown()
+            for pos, el in enumerate(doc.outermost().get((tag, class_attr), ())):
+                inside = doc.elements[el.index : el.end_index]
+                links = [value for x in inside for name, value in x.attrs.items() if name in ("href", "src")]
+                found = [text.strip() for text in shown[el.text_start : el.text_end]]
+                rows.append({"page_id": pid, "pos": pos, "texts": [text for text in found if text], "links": links})
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def page_batches(batches, fields):
     """``mapInArrow`` body: one row per page with the first match of each field in it, NULL if there is none."""
     import pyarrow as pa

@@ -26,8 +26,8 @@ def fatality_by_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame
     """
     days = countries(latest_reports(cases)).select(*KEY, "population", "new_cases", to_count("new_deaths").alias("deaths"))
     people = vaccinations.select(*KEY, to_count("people_fully_vaccinated").alias("people")).where("people IS NOT NULL")
-    share = F.when(F.col("population") > 0, F.floor(10.0 * F.col("people") / F.col("population")))
-    band = F.least(share * 10, F.lit(100)).cast("int").alias("coverage_band")
+    tenths = F.when(F.col("population") > 0, F.floor(10.0 * F.col("people") / F.col("population")))
+    band = F.when(tenths < 10, tenths * 10).when(tenths >= 10, 100).cast("int").alias("coverage_band")
     bands = as_of_join(days, people, ["location"], "date", ["people"]).groupBy(band).agg(
         F.count(F.lit(1)).alias("country_days"), F.sum("new_cases").alias("cases"), F.sum("deaths").alias("deaths")
     )

@@ -50,7 +50,7 @@ days AS (
   SELECT l.*, p.people,
          CASE WHEN regexp_full_match(new_deaths, '-?[0-9]+') THEN TRY_CAST(new_deaths AS BIGINT) END AS deaths
   FROM latest l ASOF LEFT JOIN people p ON l.location = p.location AND l.date >= p.date)
-SELECT CASE WHEN population > 0 THEN CAST(least(10 * floor(10 * people / population), 100) AS INTEGER) END AS coverage_band,
+SELECT CASE WHEN population > 0 AND people IS NOT NULL THEN CAST(least(10 * floor(10 * people / population), 100) AS INTEGER) END AS coverage_band,
        COUNT(*) AS country_days, SUM(new_cases) AS cases, CAST(SUM(deaths) AS BIGINT) AS deaths,
        SUM(deaths) / nullif(SUM(new_cases), 0) * 100 AS fatality_pct
 FROM days GROUP BY 1

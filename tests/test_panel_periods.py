@@ -48,6 +48,15 @@ def report(place: str, day: dt.date, cases: float | None, published: int = 1, pe
     return ("X", "C", place, day, people, cases, cases, "1", "1", dt.datetime(2021, 6, 1) + DAY * published)
 
 
+def test_days_without_coverage_form_a_band_of_their_own(spark):
+    # Made-up reports: before the first vaccination report, at 95 percent, above 100, and without a population.
+    days = [dt.date(2021, 1, d) for d in (1, 5, 9)]
+    cases = spark.createDataFrame([report("a", d, 10.0) for d in days] + [report("b", days[2], 5.0, people=None)], CASE_REPORTS)
+    shots = [("a", days[1], "950"), ("a", days[2], "1100"), ("b", days[0], "7"), ("a", days[1], None)]
+    got = periods.fatality_by_coverage(cases, spark.createDataFrame(shots, "location string, date date, people_fully_vaccinated string"))
+    assert sorted((r.coverage_band or -1, r.country_days, r.cases, r.deaths) for r in got.collect()) == [(-1, 2, 15.0, 2), (90, 1, 10.0, 1), (100, 1, 10.0, 1)]
+
+
 def test_waves_match_a_walk_over_all_days(spark):
     # Made-up series with gaps, negative days, waves at both ends of a series and one report from a mistyped year.
     rng, rows, want = random.Random(4), [report("odd", dt.date(1021, 1, 1), 5.0)], [("odd", dt.date(1021, 1, 1), dt.date(1021, 1, 1), 1, 5.0, dt.date(1021, 1, 1), 5.0)]

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql.types import StructField, StructType, VarcharType
+
 from quarry.operators.windows import with_previous
+from quarry.sources.sinks import conform
 
 
 def _previous_by_brute_force(rows):
@@ -33,3 +37,11 @@ def test_previous_row_with_hot_and_null_keys(spark):
         out = with_previous(df, "k", ["t", "id"], ["id", "v"], rows_per_bucket=per_bucket).collect()
         assert len(out) == len(rows)
         assert {r["id"]: (r["prev_id"], r["prev_v"], r["has_prev"]) for r in out} == expected
+
+
+def test_staged_text_keeps_its_declared_length(spark):
+    declared = StructType([StructField("name", VarcharType(255))])
+    fits = spark.createDataFrame([("x" * 255,), ("é" * 255,), (None,)], "any string")
+    assert [r.name for r in conform(fits, declared).collect()] == ["x" * 255, "é" * 255, None]
+    with pytest.raises(Exception, match="longer than 255 characters"):
+        conform(spark.createDataFrame([("x" * 256,)], "any string"), declared).collect()

@@ -3,14 +3,13 @@
 The index is a set of lists, each around a centroid. Centroids come from a sample that is
 halved again and again, so lists are of similar length. A vector near a boundary goes to
 several lists. All centroids fit in memory and form a graph in which each is linked to its
-neighbours; walking the graph finds the lists a vector belongs to. A query is compared with
-all centroids and reads the nearest lists. The more lists there are, the more of them hold
-true neighbours, so the number of lists read grows with the number of lists.
+neighbours; walking the graph finds the lists a vector belongs to. A query walks the same graph
+and reads every list whose centroid is nearly as close as the closest one: a few where vectors
+form groups, many where they are spread evenly and true neighbours lie in many lists.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,13 +24,13 @@ MAX_SAMPLE = 50_000
 LIST_SIZE, GROUP_SIZE = 400, 8_000
 #: A vector joins up to ``COPIES`` lists whose centroids lie within this ratio of the nearest distance.
 COPIES, COPY_RATIO = 4, 1.05
-#: A query reads ``READ_LEAST`` lists, or ``READ_FACTOR`` times the number of lists to the power ``READ_POWER`` if that is more.
-#: For vectors spread evenly in 64 dimensions, the hardest to search, the lists needed for one recall grow with about this power.
-READ_LEAST, READ_FACTOR, READ_POWER = 48, 1.5, 2 / 3
+#: A query reads the lists whose centroids lie within this ratio of the nearest distance. For 500,000 vectors spread
+#: evenly in 64 dimensions, the hardest to search, it finds over nine tenths of the true neighbours.
+READ_RATIO = 1.13
 #: Centroids kept while walking the graph, links of each, and centroids extended at a time.
-BEAM, LINKS, AT_ONCE = 48, 12, 6
-#: Vectors looked up in the graph, or compared with a group, at a time.
-BLOCK = 256
+BEAM, LINKS, AT_ONCE = 48, 32, 6
+#: Vectors looked up in the graph, or compared with a group, at a time; and queries whose lists are searched at a time.
+BLOCK, SEARCH_BLOCK = 256, 64
 
 
 def centroids(sample: np.ndarray, lists: int) -> np.ndarray:
@@ -72,9 +71,28 @@ class CentroidGraph:
         fill = lambda blocks, value: np.vstack([np.pad(b, ((0, 0), (0, width - b.shape[1])), constant_values=value) for b in blocks])
         return fill(near, -1), fill(far, np.inf)
 
-    def closest(self, x: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` nearest of all centroids for each row, in any order."""
-        return np.argpartition(self.squares - 2 * x @ self.points.T, count - 1, axis=1)[:, :count]
+    def within(self, x: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``x`` and the centroids found within ``ratio`` times the distance of each row's nearest one."""
+        blocks = [self.spread(x[lo : lo + SEARCH_BLOCK], ratio) for lo in range(0, len(x), SEARCH_BLOCK)]
+        rows = [row + i * SEARCH_BLOCK for i, (row, _) in enumerate(blocks)]
+        return np.concatenate(rows), np.concatenate([ids for _, ids in blocks])
+
+    def spread(self, x: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Start where the walk ends, and follow links for as long as they lead to centroids within the distance."""
+        near, far = self.walk(x)
+        own, limit, count = np.einsum("ij,ij->i", x, x), (far[:, 0] * ratio) ** 2, len(self.points)
+        row, place = np.nonzero(far**2 <= limit[:, None])
+        ids, seen = near[row, place], np.zeros((len(x), count), bool)
+        seen[row, ids] = True
+        found = [(row, ids)]
+        while len(row):
+            row, ids = np.divmod(np.unique((row[:, None] * count + self.links[ids]).ravel()), count)
+            row, ids = row[~seen[row, ids]], ids[~seen[row, ids]]
+            seen[row, ids] = True
+            inside = own[row] + self.squares[ids] - 2 * np.einsum("ij,ij->i", self.points[ids], x[row]) <= limit[row]
+            row, ids = row[inside], ids[inside]
+            found.append((row, ids))
+        return np.concatenate([r for r, _ in found]), np.concatenate([i for _, i in found])
 
     def walk(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n, own = len(x), np.einsum("ij,ij->i", x, x)[:, None]
@@ -106,11 +124,6 @@ class CentroidGraph:
         return np.where(np.isfinite(far), ids, -1), np.sqrt(np.maximum(far, 0))
 
 
-def lists_read(lists: int) -> int:
-    """How many of ``lists`` lists a query reads."""
-    return min(lists, max(READ_LEAST, round(READ_FACTOR * lists**READ_POWER)))
-
-
 def usable(vector: Column) -> Column:
     """True for vectors that have a direction: no null or non-finite component, and not all zero."""
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -129,7 +142,7 @@ def nearest_vectors(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in
     double precision; of equally near rows the smaller id comes first. Every usable vector is
-    indexed. The search is approximate: it reads a part of the lists. It returns all other
+    indexed. The search is approximate: it reads the lists within ``READ_RATIO``. It returns all other
     rows if there are no more than ``k``.
 
     Vectors that are null, all zero or hold null or non-finite components take no part, nor do
@@ -162,12 +175,10 @@ def nearest_vectors(
 
     postings = work.store(map_arrays(distinct, to_lists, "list long, ids array<long>, v array<float>"), "postings")
     sizes = postings.groupBy("list").count().withColumn("parts", F.ceil(F.col("count") / GROUP_SIZE).cast("int"))
-    count = lists_read(len(graph.value.points))
 
     def to_queries(batch: pa.RecordBatch) -> dict:
-        near = graph.value.closest(lifted(matrix(batch.column("v")), longest), count)
-        row = np.repeat(np.arange(len(near)), count)
-        return {"list": near.ravel(), "first": batch.column("first").take(row), "v": batch.column("v").take(row)}
+        row, near = graph.value.within(lifted(matrix(batch.column("v")), longest), READ_RATIO)
+        return {"list": near, "first": batch.column("first").take(row), "v": batch.column("v").take(row)}
 
     readers = map_arrays(distinct.join(asked.select("first").distinct(), "first", "left_semi"), to_queries, "list long, first long, v array<float>")
     parts = sizes.select("list", "parts")

@@ -207,6 +207,17 @@ def test_neighbours_are_found_among_very_many_lists(spark, monkeypatch):
     assert found >= 0.9 * 20 * 60
 
 
+def test_walking_the_graph_finds_nearly_all_lists_within_the_ratio():
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(1500, 16)).astype(np.float32)
+    asked = rng.normal(size=(150, 16)).astype(np.float32)
+    row, near = neighbours.CentroidGraph(points).within(asked, 1.2)
+    far = np.linalg.norm(asked[:, None] - points[None], axis=2)
+    wanted = far <= 1.2 * far.min(axis=1, keepdims=True)
+    assert len(set(zip(row.tolist(), near.tolist()))) == len(row)
+    assert wanted[row, near].sum() >= 0.97 * wanted.sum() and wanted[row, near].mean() >= 0.97
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the stone of the river and that tree with the other", "de": "der Stein und die Eiche mit dem Fluss und nicht"}
     rows = [(i, " ".join((said[("en", "de")[i % 3]] if i % 3 < 2 else said["en"]).split()[i % 4 :])) for i in range(40)]

@@ -27,6 +27,8 @@ COPIES, COPY_RATIO = 4, 1.05
 #: A query reads the lists whose centroids lie within this ratio of the nearest distance. For 500,000 vectors spread
 #: evenly in 64 dimensions, the hardest to search, it finds over nine tenths of the true neighbours.
 READ_RATIO = 1.13
+#: Lists read first. What they hold sets the score that vectors of the other lists must reach to be reported.
+FIRST_LISTS = 16
 #: Centroids kept while walking the graph, links of each, and centroids extended at a time.
 BEAM, LINKS, AT_ONCE = 48, 32, 6
 #: Vectors looked up in the graph, or compared with a group, at a time; and queries whose lists are searched at a time.
@@ -72,7 +74,7 @@ class CentroidGraph:
         return fill(near, -1), fill(far, np.inf)
 
     def within(self, x: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of ``x`` and the centroids found within ``ratio`` times the distance of each row's nearest one."""
+        """Rows of ``x`` in order, each with the centroids found within ``ratio`` times the distance of its nearest one, nearest first."""
         blocks = [self.spread(x[lo : lo + SEARCH_BLOCK], ratio) for lo in range(0, len(x), SEARCH_BLOCK)]
         rows = [row + i * SEARCH_BLOCK for i, (row, _) in enumerate(blocks)]
         return np.concatenate(rows), np.concatenate([ids for _, ids in blocks])
@@ -84,15 +86,18 @@ class CentroidGraph:
         row, place = np.nonzero(far**2 <= limit[:, None])
         ids, seen = near[row, place], np.zeros((len(x), count), bool)
         seen[row, ids] = True
-        found = [(row, ids)]
+        found = [(row, ids, far[row, place] ** 2)]
         while len(row):
             row, ids = np.divmod(np.unique((row[:, None] * count + self.links[ids]).ravel()), count)
             row, ids = row[~seen[row, ids]], ids[~seen[row, ids]]
             seen[row, ids] = True
-            inside = own[row] + self.squares[ids] - 2 * np.einsum("ij,ij->i", self.points[ids], x[row]) <= limit[row]
+            squared = own[row] + self.squares[ids] - 2 * np.einsum("ij,ij->i", self.points[ids], x[row])
+            inside = squared <= limit[row]
             row, ids = row[inside], ids[inside]
-            found.append((row, ids))
-        return np.concatenate([r for r, _ in found]), np.concatenate([i for _, i in found])
+            found.append((row, ids, squared[inside]))
+        row, ids, squared = (np.concatenate(parts) for parts in zip(*found))
+        order = np.lexsort((squared, row))
+        return row[order], ids[order]
 
     def walk(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n, own = len(x), np.einsum("ij,ij->i", x, x)[:, None]
@@ -178,27 +183,40 @@ def nearest_vectors(
 
     def to_queries(batch: pa.RecordBatch) -> dict:
         row, near = graph.value.within(lifted(matrix(batch.column("v")), longest), READ_RATIO)
-        return {"list": near, "first": batch.column("first").take(row), "v": batch.column("v").take(row)}
+        starts = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+        return {"first": batch.column("first"), "v": batch.column("v"), "lists": pa.ListArray.from_arrays(starts, near)}
 
-    readers = map_arrays(distinct.join(asked.select("first").distinct(), "first", "left_semi"), to_queries, "list long, first long, v array<float>")
+    asking = distinct.join(asked.select("first").distinct(), "first", "left_semi").select("first", "v")
+    routes = work.store(map_arrays(asking, to_queries, "first long, v array<float>, lists array<long>"), "routes")
     parts = sizes.select("list", "parts")
-    readers = readers.join(F.broadcast(parts), "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     held = postings.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("ids"), "parts").cast("int"))
 
     def compare(lists: pa.Table, queries: pa.Table) -> pa.Table:
-        found = [np.empty((0, 3))]
         if len(lists) and len(queries):
             base, ids = matrix(lists["v"], np.float64), lists["ids"].combine_chunks()
             counts, starts = np.diff(ids.offsets.to_numpy()), ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py()
             flat = ids.flatten().to_numpy()
-            tables = [best_of(block, base, counts, starts, flat, k + 1) for block in queries.to_batches(BLOCK)]
-            return pa.concat_tables(tables)
-        return pa.table({"first": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array(found[0][:, 0])})
-
-    pairs = held.select("list", "part", "ids", "v").groupBy("list", "part").cogroup(readers.select("list", "part", "first", "v").groupBy("list", "part"))
-    pairs = pairs.applyInArrow(compare, "first long, vec_id long, score double").groupBy("first", "vec_id").agg(F.max("score").alias("score"))
-    best = F.row_number().over(Window.partitionBy("first").orderBy(F.desc("score"), "vec_id"))
-    pairs = work.store(pairs.withColumn("n", best).where(F.col("n") <= k + 1).drop("n"), "pairs")
+            return pa.concat_tables([best_of(block, base, counts, starts, flat, k + 1) for block in queries.to_batches(BLOCK)])
+        return pa.table({"first": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+
+    def best(pairs: DataFrame) -> DataFrame:
+        order = F.row_number().over(Window.partitionBy("first").orderBy(F.desc("score"), "vec_id"))
+        pairs = pairs.groupBy("first", "vec_id").agg(F.max("score").alias("score"))
+        return pairs.withColumn("n", order).where(F.col("n") <= k + 1).drop("n")
+
+    def search(queries: DataFrame) -> DataFrame:
+        readers = queries.join(F.broadcast(parts), "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        readers = readers.select("list", "part", "first", "v", "least").groupBy("list", "part")
+        pairs = held.select("list", "part", "ids", "v").groupBy("list", "part").cogroup(readers)
+        return best(pairs.applyInArrow(compare, "first long, vec_id long, score double"))
+
+    lowest = F.lit(float("-inf"))
+    near = routes.select("first", "v", lowest.alias("least"), F.explode(F.slice("lists", 1, FIRST_LISTS)).alias("list"))
+    near = work.store(search(near), "near")
+    least = near.groupBy("first").agg(F.when(F.count("*") > k, F.min("score")).alias("least"))
+    others = F.explode(F.slice("lists", FIRST_LISTS + 1, F.greatest(F.size("lists"), F.lit(1)))).alias("list")
+    further = routes.join(least, "first", "left").select("first", "v", F.coalesce("least", lowest).alias("least"), others)
+    pairs = work.store(best(near.unionByName(search(further))), "pairs")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     answers = asked.join(pairs, "first").where("vec_id != query_id").withColumn("rank", rank).where(F.col("rank") <= k)
     return work.finish(answers.select("query_id", "rank", "vec_id", "score"))
@@ -218,9 +236,15 @@ def lifted(x: np.ndarray, longest: float, norms: np.ndarray | None = None) -> np
 def best_of(
     queries: pa.RecordBatch, base: np.ndarray, counts: np.ndarray, starts: np.ndarray, ids: np.ndarray, k: int
 ) -> pa.Table:
-    """The ``k`` best rows of a group for each query; each vector stands for ``counts`` ids from ``starts`` on."""
+    """The ``k`` best rows of a group for each query, if they reach the query's ``least`` score.
+
+    Each vector stands for ``counts`` ids from ``starts`` on.
+    """
     scores = matrix(queries.column("v"), np.float64) @ base.T
     edge = np.partition(scores, -min(k, len(base)), axis=1)[:, -min(k, len(base))]
+    # Equal products can differ in their last bits when they are computed in other groups.
+    least = queries.column("least").to_numpy()
+    edge = np.maximum(edge, np.where(np.isfinite(least), least - 1e-9 * np.abs(least), least))
     row, column = np.nonzero(scores >= edge[:, None])
     times = counts[column]
     score, row = np.repeat(scores[row, column], times), np.repeat(row, times)

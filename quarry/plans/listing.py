@@ -250,12 +250,16 @@ def listing_latest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(latest_products(load_pages(spark, tables_dir)), f"{out}/products_current")
 
 
+def price_amount(price: Column | str) -> Column:
+    """Price text such as ``£15.24`` as decimal(12,2); other text is NULL."""
+    digits = F.regexp_replace(price, r"^[^0-9]+", "")
+    return F.when(digits.rlike(r"^[0-9]+\.[0-9]{2}\z"), digits.try_cast("decimal(12,2)"))
+
+
 def price_summary(products: DataFrame) -> DataFrame:
-    """Count and price range of products per star rating; prices read as decimal(12,2) from text like ``£15.24``."""
-    digits = F.regexp_replace("price", r"^[^0-9]+", "")
-    amount = F.when(digits.rlike(r"^[0-9]+\.[0-9]{2}\z"), digits.try_cast("decimal(12,2)"))
+    """Count and price range of products per star rating."""
     return (
-        products.withColumn("_amount", amount)
+        products.withColumn("_amount", price_amount("price"))
         .groupBy("rating")
         .agg(
             F.count(F.lit(1)).alias("products"),

@@ -183,3 +183,45 @@ SELECT item_a, item_b, receipts, receipts / a.n AS confidence_ab, receipts / c.n
        CAST(receipts AS DOUBLE) * (SELECT COUNT(DISTINCT receipt_id) FROM b) / (CAST(a.n AS DOUBLE) * c.n) AS lift
 FROM p JOIN n a ON a.item = item_a JOIN n c ON c.item = item_b
 """
+
+
+def receipts(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """Whole receipts: what was bought in the order of scanning, for how much, where and how it was paid.
+
+    A line without an amount counts with the total of its sale; ``unpriced`` counts those without
+    either. Payment method and location are NULL unless the sales of the receipt agree on one.
+    """
+    named = [nullify_sentinels(name).alias(name) for name in ("item", "payment_method", "location")]
+    sales = raw.dropDuplicates(["transaction_id"]).select("transaction_id", "total_spent", *named)
+    both = lines.join(sales, "transaction_id", "left").withColumn("charged", F.coalesce("amount", "total_spent"))
+    in_order = F.array_sort(F.collect_list(F.struct("scanned_at", "line_id", "item")))
+
+    def agreed(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+
+    return both.groupBy("receipt_id").agg(
+        F.min("scanned_at").alias("started_at"),
+        in_order["item"].alias("items"),
+        F.sum("charged").alias("total"),
+        F.count_if(F.col("charged").isNull()).cast("int").alias("unpriced"),
+        agreed("payment_method"),
+        agreed("location"),
+    )
+
+
+def sales_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receipts(load_sales(spark, tables_dir), load_lines(spark, tables_dir))
+
+
+RECEIPTS_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (transaction_id) transaction_id, total_spent, CASE WHEN item NOT IN ('UNKNOWN', 'ERROR') THEN item END AS item,
+         CASE WHEN payment_method NOT IN ('UNKNOWN', 'ERROR') THEN payment_method END AS payment_method,
+         CASE WHEN location NOT IN ('UNKNOWN', 'ERROR') THEN location END AS location
+  FROM cafe_transactions)
+SELECT receipt_id, MIN(scanned_at) AS started_at, list(item ORDER BY scanned_at, line_id) AS items,
+       SUM(coalesce(amount, total_spent)) AS total, CAST(COUNT(*) - COUNT(coalesce(amount, total_spent)) AS INTEGER) AS unpriced,
+       CASE WHEN COUNT(DISTINCT payment_method) = 1 THEN MAX(payment_method) END AS payment_method,
+       CASE WHEN COUNT(DISTINCT location) = 1 THEN MAX(location) END AS location
+FROM till_lines LEFT JOIN s USING (transaction_id) GROUP BY receipt_id
+"""

@@ -12,6 +12,7 @@ CASES = [
     (tills.sales_restore_from_till, tills.RESTORED_SALES_SQL),
     (tills.sales_hourly_revenue, tills.HOURLY_REVENUE_SQL),
     (tills.sales_items_together, tills.ITEMS_TOGETHER_SQL),
+    (tills.sales_receipts, tills.RECEIPTS_SQL),
 ]
 
 

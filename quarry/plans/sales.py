@@ -149,11 +149,11 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _filled_proportionally(raw: DataFrame, scratch: str) -> DataFrame:
-    step2 = fill_item_and_price(sentinel_rows(raw))
+def _filled_proportionally(raw: DataFrame, scratch: str, filled: list[str] = FILLED) -> DataFrame:
+    step2 = fill_item_and_price(sentinel_rows(raw)).drop(*[c for c in FILLED if c not in filled])
     step3 = _store(fill_quantity_and_total(step2), f"{scratch}/step3")
-    quotas = _store(quota_tables(step3, FILLED), f"{scratch}/quotas")
-    return fill_by_quotas(step3, FILLED, "transaction_id", quotas, f"{scratch}/gaps")
+    quotas = _store(quota_tables(step3, filled), f"{scratch}/quotas")
+    return fill_by_quotas(step3, filled, "transaction_id", quotas, f"{scratch}/gaps")
 
 
 def _finish(filled: DataFrame, out_dir: str, seed: int) -> DataFrame:
@@ -162,12 +162,14 @@ def _finish(filled: DataFrame, out_dir: str, seed: int) -> DataFrame:
     return save_table(final.select(*OUTPUT_COLUMNS), f"{out_dir}/cleaned_cafe_sales")
 
 
-def cleaned_rows(raw: DataFrame, scratch: str, seed: int = DATE_SEED) -> DataFrame:
+def cleaned_rows(raw: DataFrame, scratch: str, seed: int = DATE_SEED, filled: list[str] = FILLED) -> DataFrame:
     """The proportional pipeline's final rows, ``date_imputed`` included, without writing its output tables.
 
-    For reports that only read the cleaned rows; intermediate rows go to ``scratch``.
+    For reports that only read the cleaned rows; intermediate rows go to ``scratch``. Of the
+    columns filled by shares, only those in ``filled`` are filled and returned.
     """
-    return fill_dates(_filled_proportionally(raw, scratch), seed=seed).select(*OUTPUT_COLUMNS, "date_imputed")
+    columns = [c for c in OUTPUT_COLUMNS if c in filled or c not in FILLED]
+    return fill_dates(_filled_proportionally(raw, scratch, filled), seed=seed).select(*columns, "date_imputed")
 
 
 def clean_sales(raw: DataFrame, out_dir: str, seed: int = DATE_SEED) -> DataFrame:

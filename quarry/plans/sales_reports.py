@@ -7,6 +7,8 @@ and a ``(spark, tables_dir)`` job; SQL twins for DuckDB sit beside the exact one
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ from quarry.plans.sales import (
     load_sales,
     sentinel_rows,
 )
-from quarry.session import new_output_dir
-from quarry.sources.sinks import save_table
+from quarry.session import ensure_checkpoint_dir, new_output_dir
+from quarry.sources.sinks import remove_own, save_table
 
 FILLED_COLUMNS = ["payment_method", "location"]
 TRANSACTION_ID_TEXT = r"^TXN_[0-9]+\z"
@@ -392,8 +394,13 @@ def sales_heavy_items_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- reports on the cleaned table
 
 
-def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned_rows(load_sales(spark, tables_dir), new_output_dir(spark, "sales_clean_work"))
+def _on_cleaned(spark: SparkSession, tables_dir: str, report: Callable[[DataFrame], DataFrame], filled: list[str]) -> DataFrame:
+    """Run ``report`` over cleaned sales in which the columns ``filled`` are filled, and remove the steps in between."""
+    scratch = new_output_dir(spark, "sales_clean_work")
+    ensure_checkpoint_dir(spark)
+    result = report(cleaned_rows(load_sales(spark, tables_dir), scratch, filled=filled)).checkpoint()
+    remove_own(spark, scratch)
+    return result
 
 
 def _item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,7 +439,7 @@ def daily_revenue(cleaned: DataFrame) -> DataFrame:
 
 
 def sales_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_revenue(_cleaned(spark, tables_dir))
+    return _on_cleaned(spark, tables_dir, daily_revenue, ["location"])
 
 
 DAILY_REVENUE_SQL = _CLEAN_CTE + """
@@ -474,7 +481,7 @@ def running_revenue(cleaned: DataFrame) -> DataFrame:
 
 
 def sales_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return running_revenue(_cleaned(spark, tables_dir))
+    return _on_cleaned(spark, tables_dir, running_revenue, ["location"])
 
 
 RUNNING_REVENUE_SQL = _CLEAN_CTE + """
@@ -494,7 +501,7 @@ def payment_by_location(cleaned: DataFrame) -> DataFrame:
 
 
 def sales_payment_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payment_by_location(_cleaned(spark, tables_dir))
+    return _on_cleaned(spark, tables_dir, payment_by_location, FILLED_COLUMNS)
 
 
 PAYMENT_BY_LOCATION_SQL = _CLEAN_CTE + """
@@ -520,7 +527,7 @@ def sales_residual_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
         "transaction_id", "item_name", "quantity", "price_per_unit", "total_spent",
         "payment_method", "location", "transaction_date",
     ]
-    return residual_nulls(_cleaned(spark, tables_dir).select(*cols))
+    return _on_cleaned(spark, tables_dir, lambda cleaned: residual_nulls(cleaned.select(*cols)), FILLED_COLUMNS)
 
 
 RESIDUAL_NULLS_SQL = "WITH clean AS (" + clean_sql() + """)
@@ -547,7 +554,7 @@ def weekday_item_mix(cleaned: DataFrame) -> DataFrame:
 
 
 def sales_weekday_item_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weekday_item_mix(_cleaned(spark, tables_dir))
+    return _on_cleaned(spark, tables_dir, weekday_item_mix, ["location"])
 
 
 WEEKDAY_ITEM_MIX_SQL = _CLEAN_CTE + """

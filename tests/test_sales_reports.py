@@ -79,3 +79,9 @@ def test_spend_quantiles_within_rank_tolerance(spark, sf001):
                 continue
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_reports_leave_no_steps_behind(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(sr, "new_output_dir", lambda spark, label: str(tmp_path / label))
+    rows = sr.sales_daily_revenue(spark, sf0001)
+    assert not list(tmp_path.iterdir()) and rows.count() > 0

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import itertools
 import math
 import random
+import time
 
 import numpy as np
 
@@ -28,6 +30,38 @@ def test_every_similar_pair_is_found(spark):
     assert len(got) == len(want) > 50 and set(map(tuple, got)) == want
 
 
+def test_long_sets_find_their_partners(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(60)]
+    # Made-up sets of 8 to 45 words, each with a copy in which a few words are exchanged or left out.
+    sets = {}
+    for i in range(60):
+        words = rng.sample(vocabulary, rng.randrange(8, 46))
+        changed = words[rng.randrange(1 + len(words) // 6) :] + rng.sample(vocabulary, rng.randrange(4))
+        sets |= {f"s{i}": words, f"t{i}": changed}
+    got = similar_sets(spark.createDataFrame(list(sets.items()), "k string, w array<string>"), "k", "w").collect()
+    want = set()
+    for a, b in itertools.combinations(sorted(sets), 2):
+        shared, either = len(set(sets[a]) & set(sets[b])), len(set(sets[a]) | set(sets[b]))
+        if shared * 5 >= either * 4:
+            want.add((a, b, shared, either))
+    assert len(got) == len(want) > 20 and set(map(tuple, got)) == want
+
+
+def test_few_words_in_many_sets_are_no_burden(spark):
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(50)]
+    # Made-up sets: each word is in a tenth of them, so pairing sets by single words would take minutes.
+    sets = [frozenset(rng.sample(vocabulary, rng.randrange(4, 7))) for _ in range(40_000)]
+    counts = collections.Counter(sets)
+    equal = sum(n * (n - 1) // 2 for n in counts.values())
+    one_more = sum(n * counts[words - {word}] for words, n in list(counts.items()) if len(words) > 4 for word in words)
+    rows = spark.createDataFrame([(i, list(words)) for i, words in enumerate(sets)], "k int, w array<string>")
+    start = time.monotonic()
+    assert similar_sets(rows, "k", "w").count() == equal + one_more
+    assert time.monotonic() - start < 90
+
+
 def divisions(n: int):
     for cuts in itertools.product([0, 1], repeat=n - 1):
         edges = [0, *(i + 1 for i, cut in enumerate(cuts) if cut), n]

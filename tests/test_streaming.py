@@ -192,3 +192,18 @@ def test_lost_price_is_filled_once_its_item_shows_one(spark, tmp_path):
         got = sales_stream.clean_incremental_stream(spark, source, str(tmp_path / "out"), files_per_batch=1)
     filled = {r.transaction_id: (r.quantity, r.price_per_unit, r.total_spent) for r in got.collect()}
     assert filled == {"T1": (2.0, 5.0, 10.0), "T2": (1.0, 3.0, 3.0), "T3": (1.0, 5.0, 5.0)}
+
+
+def test_incremental_cleaning_keeps_no_ids_in_memory(spark, tmp_path):
+    from quarry.sources.tables import CAFE_TRANSACTIONS
+    from quarry.streaming.sales import clean_incremental_stream
+
+    source = str(tmp_path / "in")
+    # Made-up sales; T2 comes twice in one file and again in the next.
+    for ids in (["T1", "T2", "T2"], ["T2", "T3"]):
+        rows = [(i, "Tea", 2.0, 1.5, 3.0, "Cash", "In-store", "2023-01-02") for i in ids]
+        spark.createDataFrame(rows, CAFE_TRANSACTIONS).coalesce(1).write.mode("append").parquet(source)
+    got = clean_incremental_stream(spark, source, str(tmp_path / "out"), files_per_batch=1)
+    assert sorted(row.transaction_id for row in got.collect()) == ["T1", "T2", "T3"]
+    assert spark.read.parquet(str(tmp_path / "out" / "ids")).count() == 3
+    assert not (tmp_path / "out" / "_checkpoints" / "clean_incremental" / "state").exists()

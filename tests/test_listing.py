@@ -234,3 +234,19 @@ def test_unfinished_markup_follows_the_standard(page, selector, texts):
 
     doc = parse(page)
     assert [doc.text(el) for el in select(doc, parse_selector(selector))] == texts
+
+
+def made_up_pages(n: int):
+    """An Arrow batch of small made-up pages with one card each."""
+    import pyarrow as pa
+
+    html = [f'<article class="product_pod"><h3><a title="t">Title {i}</a></h3></article>' for i in range(n)]
+    return pa.RecordBatch.from_pydict({"page_id": list(range(n)), "html": html, "seen": [i * 2 for i in range(n)]})
+
+
+def test_cards_are_handed_on_a_few_pages_at_a_time():
+    from quarry.operators import html as H
+
+    out = list(H.card_batches([made_up_pages(300)], "article.product_pod", [("title", "h3 a", "text")]))
+    assert max(b.num_rows for b in out) <= H.SLICE
+    assert [t for b in out for t in b.column("title").to_pylist()] == [f"Title {i}" for i in range(300)]

@@ -258,3 +258,11 @@ def test_page_columns_stay_with_their_cards():
     out = list(H.card_batches([made_up_pages(300)], "article.product_pod", [("title", "h3 a", "text")], extra=("seen",)))
     assert len(out) > 1
     assert all(seen == 2 * page for b in out for page, seen in zip(b.column("page_id").to_pylist(), b.column("seen").to_pylist()))
+
+
+def test_records_are_handed_on_a_few_pages_at_a_time():
+    from quarry.operators import html as H
+
+    out = list(H.positional_batches([made_up_pages(300)], [("title", "h3 a", "text")]))
+    assert max(b.num_rows for b in out) <= H.SLICE
+    assert [p for b in out for p in b.column("page_id").to_pylist()] == list(range(300))

@@ -207,3 +207,20 @@ def test_incremental_cleaning_keeps_no_ids_in_memory(spark, tmp_path):
     assert sorted(row.transaction_id for row in got.collect()) == ["T1", "T2", "T3"]
     assert spark.read.parquet(str(tmp_path / "out" / "ids")).count() == 3
     assert not (tmp_path / "out" / "_checkpoints" / "clean_incremental" / "state").exists()
+
+
+def test_rows_of_a_batch_are_not_gathered(spark, tmp_path, capsys):
+    from quarry.streaming.common import attempt_appender, read_attempted_batches
+
+    path = str(tmp_path / "rows")
+    attempt_appender(path, lambda df: df)(spark.range(10), 0)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        rows = read_attempted_batches(spark, path, "id long")
+        rows.explain()
+        assert rows.count() == 10
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in capsys.readouterr().out

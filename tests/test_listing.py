@@ -266,3 +266,18 @@ def test_records_are_handed_on_a_few_pages_at_a_time():
     out = list(H.positional_batches([made_up_pages(300)], [("title", "h3 a", "text")]))
     assert max(b.num_rows for b in out) <= H.SLICE
     assert [p for b in out for p in b.column("page_id").to_pylist()] == list(range(300))
+
+
+def test_plain_tags_take_the_short_way(monkeypatch):
+    from html.parser import HTMLParser
+
+    from quarry.operators import html as H
+
+    def shape(page):
+        doc = H.parse(page)
+        return [(el.tag, el.attrs, el.index, el.end_index) for el in doc.elements], doc.texts
+
+    general = shape("<DIV CLASS='a b' ID=x><P>one<A HREF='/y'>two</A ></P ></DIV >")
+    monkeypatch.setattr(HTMLParser, "parse_starttag", None)
+    monkeypatch.setattr(HTMLParser, "parse_endtag", None)
+    assert shape('<div class="a b" id="x"><p>one<a href="/y">two</a></p></div>') == general

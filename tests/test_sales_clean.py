@@ -73,3 +73,13 @@ def test_quotas_of_thousands_of_values_are_met_exactly(spark, tmp_path):
     counts = dict(fill_by_quotas(df, ["v"], "id", quotas, str(tmp_path / "gaps")).groupBy("v").count().collect())
     assert counts.pop("often") == 6000
     assert len(counts) == 6000 and set(counts.values()) == {2}
+
+
+def test_cutoffs_count_copies_one_by_one(spark):
+    from quarry.operators.quotas import fill_by_cutoffs
+
+    # Made-up rows: three copies of "b", of which the first range takes one.
+    rows = [("a", None, 0), ("b", None, 1), ("b", None, 2), ("b", None, 3), ("c", None, 4), (None, "kept", 5)]
+    df = spark.createDataFrame(rows, "id string, place string, row long")
+    got = fill_by_cutoffs(df, "place", "id", "row", [2, 4, 9], ["x", "y", "z"], "rest").orderBy("row").collect()
+    assert [r.place for r in got] == ["x", "x", "y", "y", "z", "kept"]

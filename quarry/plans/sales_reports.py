@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import SENTINELS, nullify_sentinels, parse_day
 from quarry.operators.joins import join_lookup
+from quarry.operators.partitioning import in_portions
 from quarry.operators.quotas import quota_tables, unpivot
 from quarry.operators.ranking import top_k_ranked
 from quarry.plans.sales import (
@@ -299,10 +300,12 @@ def dedup(raw: DataFrame) -> DataFrame:
     """One row per transaction id; re-delivered copies are identical, so any one serves.
 
     Because copies agree in every column, a distinct over all columns keeps exactly one
-    row per id. It plans as a hash aggregate with no buffers, reduced map-side before
-    the shuffle (a key subset would need a sort-based ``first`` per column instead).
+    row per id. It plans as a hash aggregate with no buffers (a key subset would need a
+    sort-based ``first`` per column instead). Nearly all rows differ, so dropping copies
+    before the shuffle would only fill a task's memory with the rows of a whole split:
+    copies are brought together first, in small portions. Item and date spread rows without an id.
     """
-    return raw.distinct()
+    return in_portions(raw, "transaction_id", "item", "transaction_date").distinct()
 
 
 def sales_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

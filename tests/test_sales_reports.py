@@ -85,3 +85,12 @@ def test_reports_leave_no_steps_behind(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(sr, "new_output_dir", lambda spark, label: str(tmp_path / label))
     rows = sr.sales_daily_revenue(spark, sf0001)
     assert not list(tmp_path.iterdir()) and rows.count() > 0
+
+
+def test_copies_are_brought_together_before_they_are_dropped(spark):
+    rows = [("TXN_1", "Tea", 1.0, "2023-01-02"), ("TXN_1", "Tea", 1.0, "2023-01-02"), (None, "Tea", 0.0, None), (None, "Tea", -0.0, None), (None, "Tea", 2.0, None)]
+    raw = spark.createDataFrame(rows, "transaction_id string, item string, quantity double, transaction_date string")
+    once = sr.dedup(raw)
+    below_shuffle = once._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
+    assert below_shuffle and "Aggregate" not in below_shuffle, "a task would hold the rows of a whole split"
+    assert sorted((r["transaction_id"] or "", r["quantity"]) for r in once.collect()) == [("", 0.0), ("", 2.0), ("TXN_1", 1.0)]
